@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """Unbounded stream of text lines (``value``) from the files arriving below ``path``."""
+def line_stream(
+    spark: SparkSession, path: str, files_per_trigger: int | None = 1, bytes_per_trigger: str | None = None
+) -> DataFrame:
+    """Unbounded stream of text lines (``value``) from the files arriving below ``path``.
+
+    ``files_per_trigger`` or ``bytes_per_trigger`` (such as ``"256m"``) bound
+    the size of each micro-batch; the byte bound adapts to file sizes.
+    """
     reader = spark.readStream.option("recursiveFileLookup", "true")
-    if files_per_trigger:
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
+    elif files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.text(path)
 

@@ -25,6 +25,9 @@ from tally.streaming.live import LiveTable, append_to_files, drain, publish_memo
 
 FEED_FIELDS = "msg_id BIGINT, received_at TIMESTAMP, payload STRING"
 
+# Text streams bound each micro-batch by volume rather than by file count.
+LINE_BYTES_PER_TRIGGER = "128m"
+
 
 def sensor_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Sensor readings from JSON Lines files arriving in ``folder``, one file per trigger."""
@@ -76,10 +79,16 @@ def append_sensor_records(
 
 
 def line_totals_live(
-    spark: SparkSession, folder: str, checkpoint: str, name: str = "line_totals", trigger: str | None = None
+    spark: SparkSession,
+    folder: str,
+    checkpoint: str,
+    name: str = "line_totals",
+    trigger: str | None = None,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: str | None = LINE_BYTES_PER_TRIGGER,
 ) -> LiveTable:
-    """Running number of lines and of characters in them."""
-    lines = line_stream(spark, folder)
+    """Running number of lines and of characters (code points) in them."""
+    lines = line_stream(spark, folder, files_per_trigger, None if files_per_trigger else bytes_per_trigger)
     totals = lines.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("chars"),
@@ -96,6 +105,8 @@ def frequent_words_live(
     min_count: int = 20,
     pattern: str = SPACE,
     trigger: str | None = None,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: str | None = LINE_BYTES_PER_TRIGGER,
 ) -> LiveTable:
     """Running counts of the words of a line stream, published once a word reaches ``min_count``.
 
@@ -103,7 +114,8 @@ def frequent_words_live(
     with its full count as soon as it reaches the threshold.  The vocabulary
     grows with the data, so snapshots go to parquet rather than to memory.
     """
-    counts = at_least(word_counts(line_stream(spark, folder), "value", pattern), min_count)
+    lines = line_stream(spark, folder, files_per_trigger, None if files_per_trigger else bytes_per_trigger)
+    counts = at_least(word_counts(lines, "value", pattern), min_count)
     return publish_snapshots(counts, name, checkpoint, path, trigger=trigger)
 
 
