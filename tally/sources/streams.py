@@ -12,16 +12,16 @@ from pyspark.sql.types import StructType
 
 
 def line_stream(
-    spark: SparkSession, path: str, files_per_trigger: int | None = 1, bytes_per_trigger: str | None = None
+    spark: SparkSession, path: str, files_per_trigger: int | None = 1, bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """Unbounded stream of text lines (``value``) from the files arriving below ``path``.
 
-    ``files_per_trigger`` or ``bytes_per_trigger`` (such as ``"256m"``) bound
+    ``files_per_trigger`` or ``bytes_per_trigger`` (a number of bytes) bound
     the size of each micro-batch; the byte bound adapts to file sizes.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", int(bytes_per_trigger))
     elif files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.text(path)

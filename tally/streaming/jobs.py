@@ -26,7 +26,7 @@ from tally.streaming.live import LiveTable, append_to_files, drain, publish_memo
 FEED_FIELDS = "msg_id BIGINT, received_at TIMESTAMP, payload STRING"
 
 # Text streams bound each micro-batch by volume rather than by file count.
-LINE_BYTES_PER_TRIGGER = "128m"
+LINE_BYTES_PER_TRIGGER = 128 * 1024 * 1024
 
 
 def sensor_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -85,7 +85,7 @@ def line_totals_live(
     name: str = "line_totals",
     trigger: str | None = None,
     files_per_trigger: int | None = None,
-    bytes_per_trigger: str | None = LINE_BYTES_PER_TRIGGER,
+    bytes_per_trigger: int | None = LINE_BYTES_PER_TRIGGER,
 ) -> LiveTable:
     """Running number of lines and of characters (code points) in them."""
     lines = line_stream(spark, folder, files_per_trigger, None if files_per_trigger else bytes_per_trigger)
@@ -106,7 +106,7 @@ def frequent_words_live(
     pattern: str = SPACE,
     trigger: str | None = None,
     files_per_trigger: int | None = None,
-    bytes_per_trigger: str | None = LINE_BYTES_PER_TRIGGER,
+    bytes_per_trigger: int | None = LINE_BYTES_PER_TRIGGER,
 ) -> LiveTable:
     """Running counts of the words of a line stream, published once a word reaches ``min_count``.
 
