@@ -9,16 +9,18 @@ from tally.functions.numeric import bucket_id
 
 
 def with_random(df: DataFrame, name: str = "r", seed: int = 0, partitions: int | None = None) -> DataFrame:
-    """Append a uniform double in [0, 1) per row, repeatable for a seed and partition count.
-
-    Rows are spread round-robin over ``partitions`` partitions and put in a
-    fixed order within each, so the same seed, partition count and input give
-    the same values; Spark's ``rand`` then draws per row from a generator
-    seeded by the seed and the partition index.
+    """Append a uniform double in [0, 1) per row, repeatable for a seed and partitioning.
+
+    Spark's ``rand`` draws per row from a generator seeded by ``seed`` and the
+    partition index, so values repeat when the rows arrive in the same
+    partitions in the same order.  Without ``partitions`` the input keeps its
+    own partitioning (a file scan splits the same files the same way every
+    time) and nothing moves.  With ``partitions`` the rows are first spread
+    round-robin over that many partitions and sorted within each, because rows
+    arrive from a shuffle in no fixed order.
     """
     if partitions:
-        df = df.repartition(int(partitions))
-    df = df.sortWithinPartitions(*[F.col(f"`{c}`") for c in df.columns])
+        df = df.repartition(int(partitions)).sortWithinPartitions(*[F.col(f"`{c}`") for c in df.columns])
     return df.withColumn(name, F.rand(seed))
 
 

@@ -32,9 +32,9 @@ def _lowered_words(words: DataFrame | Iterable[str], column: str = "word") -> Da
     """A word list as a sorted Python list when it is short, else a one-column DataFrame."""
     if isinstance(words, DataFrame):
         lowered = words.select(F.lower(F.col(column)).alias("_w")).distinct()
-        size = lowered.count()
-        if size <= INLINE_LIST_LIMIT:
-            return sorted(r["_w"] for r in lowered.collect())
+        head = lowered.limit(INLINE_LIST_LIMIT + 1).collect()
+        if len(head) <= INLINE_LIST_LIMIT:
+            return sorted(r["_w"] for r in head)
         return lowered
     return sorted({w.lower() for w in words})
 

@@ -68,7 +68,7 @@ def query_model_counts(
     checkpointed, and only then is the stream stopped.
     """
     stream = jobs.sensor_stream(spark, folder)
-    table = jobs.label_counts_live(stream, _ckpt(spark, checkpoint, name), name, label="Model", trigger="1 second")
+    table = jobs.label_counts_live(stream, _ckpt(spark, checkpoint, name), name, label="Model", trigger="100 milliseconds")
     try:
         table.drain(TIMEOUT)
         return spark.sql(sql).checkpoint(eager=True)
@@ -79,8 +79,8 @@ def query_model_counts(
 def activity_snapshots(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     """Every snapshot of the live label counts and the live cube, one per trigger.
 
-    Both streams publish each trigger's complete result as a snapshot, so
-    the history is exact rather than sampled by polling.  Rows carry the
+    Both streams run side by side and publish each trigger's complete result
+    as a snapshot, so the history is exact rather than sampled by polling.  Rows carry the
     table name and the trigger number; label-count rows have ``n`` and cube
     rows ``model``, ``gid`` and the means.
     """
@@ -90,13 +90,17 @@ def activity_snapshots(spark: SparkSession, folder: str, checkpoint: str | None
         "activity_counts",
         f"{base}/counts-checkpoint",
         f"{base}/counts",
-    ).drain(TIMEOUT)
+        state_partitions=jobs.SMALL_STATE_PARTITIONS,
+    )
     cube = jobs.publish_snapshots(
         jobs.averages(jobs.sensor_stream(spark, folder), ["gt", ("Model", "model")], measures=["x", "y", "z"], cube=True),
         "device_counts",
         f"{base}/cube-checkpoint",
         f"{base}/cube",
-    ).drain(TIMEOUT)
+        state_partitions=jobs.SMALL_STATE_PARTITIONS,
+    )
+    counts.drain(TIMEOUT)
+    cube.drain(TIMEOUT)
     a = counts.snapshots(spark).select(
         F.lit("activity_counts").alias("live_table"), F.col("batch").cast("bigint").alias("snapshot"), "gt",
         F.lit(None).cast("string").alias("model"), F.lit(None).cast("bigint").alias("gid"), "n",

@@ -21,7 +21,6 @@ from tally.sources.tables import read_table
 X_THRESHOLD = 10.0
 BUCKET_WIDTH = 100_000
 RANDOM_SEED = 42
-RANDOM_PARTITIONS = 8
 PREVIEW_ROWS = 20
 
 
@@ -182,8 +181,10 @@ def index_buckets(spark: SparkSession, folder: str, width: int = BUCKET_WIDTH) -
 INDEX_BUCKETS_SQL = 'SELECT Device, "Index", CAST(trunc("Index" / 100000.0) AS INTEGER) AS bucket FROM readings'
 
 
-def with_uniform(
-    spark: SparkSession, folder: str, seed: int = RANDOM_SEED, partitions: int = RANDOM_PARTITIONS
-) -> DataFrame:
-    """Device, Index and ``r`` uniform in [0, 1), repeatable for the seed and partition count."""
+def with_uniform(spark: SparkSession, folder: str, seed: int = RANDOM_SEED, partitions: int | None = None) -> DataFrame:
+    """Device, Index and ``r`` uniform in [0, 1), repeatable for the seed and partitioning.
+
+    By default the rows keep the partitions of the table scan; pass
+    ``partitions`` to fix the partition count independently of the files.
+    """
     return with_random(readings(spark, folder).select("Device", "Index"), "r", seed, partitions)

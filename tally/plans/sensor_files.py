@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tally.functions.json import CORRUPT_RECORD, is_blank, json_record
 from tally.operators.records import corrupt_by_file, corruption_counts, parse_json_lines
-from tally.sources.files import read_json, read_lines, read_lines_located, sample_schema
+from tally.sources.files import folder_files, read_json, read_lines, read_lines_located, sample_schema
 from tally.sources.schemas import SENSOR_FIELDS
 
 log = logging.getLogger(__name__)
@@ -35,13 +35,21 @@ def inferred_records(spark: SparkSession, folder: str) -> DataFrame:
 def schema_preview(spark: SparkSession, folder: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The inferred schema (logged as a tree, and the result's columns) with the first records.
 
-    The schema comes from every file.  The first ``rows`` non-blank lines in
-    file-name then line order are found by a top-k over (file, position) and
-    only those are parsed.
+    The schema comes from every file.  The records come from the first files
+    by name only: files are added in doubling steps until they hold ``rows``
+    non-blank lines, the first ``rows`` of those lines in file then line order
+    are found by a top-k over (file, position), and only they are parsed.
     """
     schema = read_json(spark, folder).schema
     log.info("inferred schema of %s:\n%s", folder, schema.treeString())
-    lines = read_lines_located(spark, folder).where(~is_blank(F.col("value")))
+    files = folder_files(spark, folder)
+    take = 1
+    while True:
+        chosen = files[:take]
+        lines = read_lines_located(spark, chosen).where(~is_blank(F.col("value")))
+        if take >= len(files) or lines.limit(rows).count() >= rows:
+            break
+        take *= 2
     first = lines.orderBy("file_path", "line_key").limit(rows)
     parsed = first.select("file_path", "line_key", json_record(F.col("value"), schema).alias("_r"))
     return parsed.orderBy("file_path", "line_key").select([F.col("_r").getField(f).alias(f) for f in schema.fieldNames()])

@@ -21,7 +21,15 @@ from tally.operators.summaries import averages, count_by
 from tally.operators.words import at_least, top_terms, word_counts
 from tally.sources.schemas import SENSOR_FIELDS, SENSOR_RECORD
 from tally.sources.streams import file_stream, json_line_stream, line_stream
-from tally.streaming.live import LiveTable, append_to_files, drain, publish_memory, publish_snapshots
+from tally.streaming.live import (
+    SMALL_STATE_PARTITIONS,
+    LiveTable,
+    append_to_files,
+    backlog_partitions,
+    drain,
+    publish_memory,
+    publish_snapshots,
+)
 
 FEED_FIELDS = "msg_id BIGINT, received_at TIMESTAMP, payload STRING"
 
@@ -112,11 +120,14 @@ def frequent_words_live(
 
     The threshold filters what is published, not the state: a word appears
     with its full count as soon as it reaches the threshold.  The vocabulary
-    grows with the data, so snapshots go to parquet rather than to memory.
+    grows with the data, so snapshots go to parquet rather than to memory,
+    the state lives in RocksDB, and the state width is sized from the files
+    waiting when the query first starts.
     """
     lines = line_stream(spark, folder, files_per_trigger, None if files_per_trigger else bytes_per_trigger)
     counts = at_least(word_counts(lines, "value", pattern), min_count)
-    return publish_snapshots(counts, name, checkpoint, path, trigger=trigger)
+    width = backlog_partitions(spark, folder)
+    return publish_snapshots(counts, name, checkpoint, path, trigger=trigger, state_partitions=width, rocksdb=True)
 
 
 def feed_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -147,11 +158,13 @@ def feed_top_terms_live(
 
     Posts are parsed and matched in the stream; their words (split at single
     spaces and line breaks), minus stop words, are counted in the stream's
-    state.  After each trigger the cut to the ``k`` most frequent words and
-    their weights are computed on the complete counts and saved as a snapshot.
+    state.  Each trigger outputs only the words that have reached
+    ``min_count`` (the state keeps every word), and on that output the cut to
+    the ``k`` most frequent words and their weights are computed and saved as
+    a snapshot.
     """
     posts = mentioning(extract_posts(feed_stream(spark, folder), keep=("msg_id",)), keywords)
-    counts = word_counts(posts, "text", POST_BREAK, stopwords=stopwords)
+    counts = at_least(word_counts(posts, "text", POST_BREAK, stopwords=stopwords), min_count)
     return publish_snapshots(
         counts,
         name,
@@ -159,6 +172,8 @@ def feed_top_terms_live(
         path,
         finish=lambda batch: top_terms(batch, k=k, min_count=min_count, min_terms=min_terms),
         trigger=trigger,
+        state_partitions=backlog_partitions(spark, folder),
+        rocksdb=True,
     )
 
 

@@ -20,13 +20,68 @@ resumes from the last committed trigger: no file is lost or read twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Running aggregates over a handful of keys (labels, models, totals) need no
+# more state partitions than this: each trigger merges one partial row per
+# key and map task.
+SMALL_STATE_PARTITIONS = 2
+
+# Input bytes per state partition when the width is sized from a backlog.
+BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
+
+
+@contextmanager
+def stream_settings(
+    spark: SparkSession, state_partitions: int | None = None, rocksdb: bool = False
+) -> Iterator[None]:
+    """Session settings a streaming query captures when it starts, restored afterwards.
+
+    The number of state partitions of a stateful query is fixed by its first
+    start and kept in its checkpoint; a restart reuses it whatever the session
+    says.  ``rocksdb`` keeps the state in RocksDB off the JVM heap, for state
+    that grows with the data.
+    """
+    saved: dict[str, str | None] = {}
+
+    def put(key: str, value: str) -> None:
+        saved[key] = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+
+    if state_partitions:
+        put("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    if rocksdb:
+        put("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def backlog_partitions(spark: SparkSession, folder: str, per_partition: int = BYTES_PER_STATE_PARTITION) -> int:
+    """State partitions for a stream over ``folder``: one per ``per_partition`` bytes
+    already waiting there, at least 1 and at most the session's shuffle width."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(width, math.ceil(size / per_partition)))
+
+
 def _trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` drains what is available and stops; otherwise a processing-time interval."""
     if trigger is None:
@@ -79,16 +134,26 @@ class LiveTable:
 
 
 def publish_memory(
-    df: DataFrame, name: str, checkpoint: str, mode: str = "complete", trigger: str | None = None
+    df: DataFrame,
+    name: str,
+    checkpoint: str,
+    mode: str = "complete",
+    trigger: str | None = None,
+    state_partitions: int | None = SMALL_STATE_PARTITIONS,
 ) -> LiveTable:
-    """Publish a streaming result in the memory sink as the view ``name``."""
+    """Publish a streaming result in the memory sink as the view ``name``.
+
+    Meant for results with few keys, hence the small default state width.
+    """
     writer = (
         df.writeStream.format("memory")
         .queryName(name)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
     )
-    return LiveTable(name, _trigger(writer, trigger).start(), continuous=trigger is not None)
+    with stream_settings(df.sparkSession, state_partitions):
+        query = _trigger(writer, trigger).start()
+    return LiveTable(name, query, continuous=trigger is not None)
 
 
 def publish_snapshots(
@@ -99,13 +164,16 @@ def publish_snapshots(
     finish: Callable[[DataFrame], DataFrame] | None = None,
     mode: str = "complete",
     trigger: str | None = None,
+    state_partitions: int | None = None,
+    rocksdb: bool = False,
 ) -> LiveTable:
     """Write each trigger's result (after ``finish``, a batch transform) to ``path/batch=<id>``.
 
     ``finish`` runs on the trigger's whole result as a batch DataFrame, so it
     may use what streams reject, such as windows and ``limit``.  The view
     ``name`` in the session that started the query points at the newest
-    snapshot.
+    snapshot.  ``state_partitions`` and ``rocksdb`` apply when the query
+    first starts (see ``stream_settings``).
     """
     spark = df.sparkSession
 
@@ -116,7 +184,9 @@ def publish_snapshots(
         spark.read.parquet(target).createOrReplaceTempView(name)
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return LiveTable(name, _trigger(writer, trigger).start(), path, continuous=trigger is not None)
+    with stream_settings(spark, state_partitions, rocksdb):
+        query = _trigger(writer, trigger).start()
+    return LiveTable(name, query, path, continuous=trigger is not None)
 
 
 def append_to_files(
