@@ -122,3 +122,17 @@ def test_query_live_table_while_running(spark, workdir):
     got = live.query_model_counts(spark, data, "SELECT * FROM t_models WHERE Model <> 'm0'", os.path.join(workdir, "c"), "t_models")
     assert dict(got.collect()) == {k: v for k, v in batch_counts(spark, data, "Model").items() if k != "m0"}
     assert not any(q.name == "t_models" for q in spark.streams.active)
+
+
+def test_line_totals_bounded_by_bytes(spark, workdir):
+    data = os.path.join(workdir, "lines")
+    os.makedirs(data)
+    base = time.time() - 1000
+    lines = ["héllo  world", "", "\ttab", "x" * 50]
+    for k in range(5):
+        write_lines(data, f"f{k}.txt", lines, base + k)
+    table = jobs.line_totals_live(spark, data, os.path.join(workdir, "ckpt"), "t_totals", bytes_per_trigger=150)
+    table.drain(120)
+    got = table.current(spark).first()
+    assert (got.n, got.chars) == (20, 5 * sum(len(v) for v in lines))
+    assert len(table.query.recentProgress) >= 2
