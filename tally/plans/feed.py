@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tally.operators.posts import extract_posts, mentioning
+from tally.operators.posts import extract_posts, mentioning, post_ids
 from tally.plans.text import word_list
 from tally.sources.tables import read_table
 
@@ -46,3 +47,38 @@ WHERE EXISTS (
   JOIN word_lists w ON w.list_name = 'track' AND lower(t.tok) = lower(w.word)
 )
 """
+
+
+def distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post, however often the feed delivered it.
+
+    A post is identified by the integer ``id`` of its payload; redeliveries
+    arrive under new ``msg_id`` values.  Each post keeps its first delivery
+    (lowest ``msg_id``), its text and author from that delivery, and the number
+    of deliveries.  A post without an integer id stands alone.
+    """
+    found = post_ids(read_table(spark, folder, "feed_posts"), keep=("msg_id",))
+    key = F.struct("post_id", F.when(F.col("post_id").isNull(), F.col("msg_id")).alias("lone"))
+    return (
+        found.groupBy(key.alias("_key"))
+        .agg(
+            F.min("msg_id").alias("msg_id"),
+            F.min_by("text", "msg_id").alias("text"),
+            F.min_by("screen_name", "msg_id").alias("screen_name"),
+            F.count(F.lit(1)).alias("deliveries"),
+        )
+        .select(F.col("_key.post_id").alias("post_id"), "msg_id", "text", "screen_name", "deliveries")
+    )
+
+
+DISTINCT_POSTS_SQL = f"""
+WITH posts AS ({_POSTS}),
+ids AS (
+  SELECT p.*, CASE WHEN json_type(CAST(f.payload AS JSON), '$.id') IN ('BIGINT', 'UBIGINT')
+                   THEN CAST(json_extract(CAST(f.payload AS JSON), '$.id') AS BIGINT) END AS post_id
+  FROM posts p JOIN feed_posts f USING (msg_id)
+)
+SELECT post_id, min(msg_id) AS msg_id, arg_min(text, msg_id) AS text, arg_min(screen_name, msg_id) AS screen_name,
+       count(*) AS deliveries
+FROM ids GROUP BY post_id, CASE WHEN post_id IS NULL THEN msg_id END
+"""

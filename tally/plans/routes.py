@@ -26,3 +26,30 @@ def route_count_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROUTE_COUNT_FREQUENCIES_SQL = 'SELECT "count" AS value, count(*) AS n FROM route_summary GROUP BY 1'
+
+
+def traveller_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Travellers per destination and per origin country: the sum of ``count``, from one scan.
+
+    Where the frequency tables count routes, this adds up the people on them.
+    NULL counts are skipped; a country whose counts are all NULL has a NULL
+    total.  NULL names form their own group.
+    """
+    routes = read_table(spark, folder, "route_summary")
+    pairs = F.array(
+        F.struct(F.lit("dest").alias("dimension"), F.col("DEST_COUNTRY_NAME").alias("value"), F.col("count").alias("c")),
+        F.struct(F.lit("origin").alias("dimension"), F.col("ORIGIN_COUNTRY_NAME").alias("value"), F.col("count").alias("c")),
+    )
+    return (
+        routes.select(F.inline(pairs))
+        .groupBy("dimension", "value")
+        .agg(F.sum(F.col("c").cast("bigint")).alias("travellers"))
+    )
+
+
+TRAVELLER_TOTALS_SQL = """
+SELECT 'dest' AS dimension, DEST_COUNTRY_NAME AS value, CAST(sum("count") AS BIGINT) AS travellers
+FROM route_summary GROUP BY 2
+UNION ALL
+SELECT 'origin', ORIGIN_COUNTRY_NAME, CAST(sum("count") AS BIGINT) FROM route_summary GROUP BY 2
+"""

@@ -33,6 +33,9 @@ CASES = [
     (retail.glass_position, retail.GLASS_POSITION_SQL),
     (feed.posts, feed.POSTS_SQL),
     (feed.posts_mentioning_tracked, feed.POSTS_MENTIONING_TRACKED_SQL),
+    (feed.distinct_posts, feed.DISTINCT_POSTS_SQL),
+    (routes.traveller_totals, routes.TRAVELLER_TOTALS_SQL),
+    (retail.invoice_totals, retail.INVOICE_TOTALS_SQL),
 ]
 
 
