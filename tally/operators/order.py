@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.scratch import scratch_root
+
 # Results up to this many rows are numbered by one window in one task.
 SMALL_RESULT = 200_000
 
@@ -20,6 +22,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     per partition), and rows are numbered within their partition, so no task
     ever holds more than its own range.
     """
+    scratch_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
     if fixed.count() <= SMALL_RESULT:
         ranked = fixed.withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import substring_flag
 from tally.operators.summaries import count_by_flag
+from tally.scratch import scratch_root
 from tally.sources.files import read_csv
 
 NEEDLE = "GLASS"
@@ -46,6 +47,7 @@ def route_counts_cached(spark: SparkSession, folder: str) -> DataFrame:
     it; the result is checkpointed before the cache is released, so the
     returned table no longer depends on it.
     """
+    scratch_root(spark)
     routes = routes_csv(spark, folder).cache()
     try:
         routes.count()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.order import with_position
-from tally.scratch import new_folder
+from tally.scratch import new_folder, scratch_root
 from tally.sources.files import sample_schema
 from tally.sources.schemas import SENSOR_RECORD
 from tally.streaming import jobs
@@ -67,6 +67,7 @@ def query_model_counts(
     available the query is answered from the live table, its answer is
     checkpointed, and only then is the stream stopped.
     """
+    scratch_root(spark)
     stream = jobs.sensor_stream(spark, folder)
     table = jobs.label_counts_live(stream, _ckpt(spark, checkpoint, name), name, label="Model", trigger="100 milliseconds")
     try:

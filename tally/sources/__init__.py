@@ -9,7 +9,7 @@ from tally.sources.files import (
     sample_file,
     sample_schema,
 )
-from tally.sources.streams import file_stream, json_line_stream, line_stream
+from tally.sources.streams import file_stream, json_line_stream, line_stream, socket_lines
 from tally.sources.tables import read_table
 
 __all__ = [
@@ -24,4 +24,5 @@ __all__ = [
     "read_table",
     "sample_file",
     "sample_schema",
+    "socket_lines",
 ]

@@ -52,3 +52,13 @@ def json_line_stream(
     from tally.operators.records import parse_json_lines
 
     return parse_json_lines(line_stream(spark, path, files_per_trigger), schema)
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Unbounded stream of text lines (``value``) read from a TCP socket.
+
+    The socket is read by the driver and cannot be replayed, so a restarted
+    query loses what was sent while it was down; it suits demonstrations.
+    Folders of files (``line_stream``) are the source that scales and recovers.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", int(port)).load()

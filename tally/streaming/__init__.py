@@ -5,6 +5,7 @@ from tally.streaming.live import (
     append_to_files,
     drain,
     latest_snapshot,
+    publish_console,
     publish_memory,
     publish_snapshots,
     snapshot_ids,
@@ -15,6 +16,7 @@ __all__ = [
     "append_to_files",
     "drain",
     "latest_snapshot",
+    "publish_console",
     "publish_memory",
     "publish_snapshots",
     "snapshot_ids",

@@ -189,6 +189,21 @@ def publish_snapshots(
     return LiveTable(name, query, path, continuous=trigger is not None)
 
 
+def publish_console(
+    df: DataFrame, checkpoint: str, mode: str = "complete", rows: int = 20, trigger: str | None = None
+) -> StreamingQuery:
+    """Print each trigger's result (up to ``rows`` rows) on the driver's console."""
+    writer = (
+        df.writeStream.format("console")
+        .outputMode(mode)
+        .option("numRows", int(rows))
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    )
+    with stream_settings(df.sparkSession, SMALL_STATE_PARTITIONS):
+        return _trigger(writer, trigger).start()
+
+
 def append_to_files(
     df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: str | None = None
 ) -> StreamingQuery:

@@ -136,3 +136,14 @@ def test_line_totals_bounded_by_bytes(spark, workdir):
     got = table.current(spark).first()
     assert (got.n, got.chars) == (20, 5 * sum(len(v) for v in lines))
     assert len(table.query.recentProgress) >= 2
+
+
+def test_console_sink_runs(spark, workdir, capsys):
+    from tally.streaming.live import drain, publish_console
+
+    data = os.path.join(workdir, "in")
+    os.makedirs(data)
+    stage(data, range(2))
+    query = publish_console(count_by(jobs.sensor_stream(spark, data), "Model"), os.path.join(workdir, "c"))
+    drain(query, 120)
+    assert len(query.recentProgress) == 2
