@@ -29,7 +29,10 @@ def tokens(
 
 
 def _lowered_words(words: DataFrame | Iterable[str], column: str = "word") -> DataFrame | list[str]:
-    """A word list as a sorted Python list when it is short, else a one-column DataFrame."""
+    """A word list, lower-cased and distinct: a sorted Python list when it is short,
+    else a one-column DataFrame (``_w``)."""
+    if isinstance(words, DataFrame) and "_w" in words.columns and len(words.columns) == 1:
+        return words
     if isinstance(words, DataFrame):
         lowered = words.select(F.lower(F.col(column)).alias("_w")).distinct()
         head = lowered.limit(INLINE_LIST_LIMIT + 1).collect()
@@ -49,8 +52,9 @@ def without_stopwords(
     short list is applied as a filter before any shuffle; a long one by an
     anti join on the lower-cased word.
     """
-    lowered = _lowered_words(stopwords, list_column)
+    lowered = stopwords if isinstance(stopwords, list) else _lowered_words(stopwords, list_column)
     if isinstance(lowered, list):
+        lowered = sorted({w.lower() for w in lowered})
         if not lowered:
             return df
         return df.where(~F.lower(F.col(word)).isin(lowered))
@@ -67,14 +71,20 @@ def word_counts(
 ) -> DataFrame:
     """Occurrences of each exact token of ``column`` (case and punctuation kept).
 
-    Stop words, when given, are removed before counting.  The count is a
-    partial aggregate per task followed by one shuffle on the word, so a
-    frequent word is combined map-side rather than sent row by row.
+    The count is a partial aggregate per task followed by one shuffle on the
+    word, so a frequent word is combined map-side rather than sent row by row.
+    Stop words, when given, are dropped: a short list as a filter on the
+    tokens before counting, a long one by an anti join on the counted words,
+    so that the join sees each word once however frequent it is.
     """
     t = tokens(df, column, pattern, word)
-    if stopwords is not None:
-        t = without_stopwords(t, stopwords, word)
-    return t.groupBy(word).agg(F.count(F.lit(1)).alias(count))
+    if stopwords is None:
+        return t.groupBy(word).agg(F.count(F.lit(1)).alias(count))
+    lowered = _lowered_words(stopwords)
+    if isinstance(lowered, list):
+        return without_stopwords(t, lowered, word).groupBy(word).agg(F.count(F.lit(1)).alias(count))
+    counts = t.groupBy(word).agg(F.count(F.lit(1)).alias(count))
+    return counts.join(lowered, F.lower(F.col(word)) == F.col("_w"), "left_anti")
 
 
 def at_least(counts: DataFrame, min_count: int, count: str = "n") -> DataFrame:

@@ -69,3 +69,16 @@ def test_stop_words_filter_runs_before_the_shuffle(spark, small):
     plan = non_stop_word_counts(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     agg = plan.index("Aggregate")
     assert plan.index("Filter", agg) > agg
+
+
+def test_long_stop_list_is_joined_after_counting(spark, monkeypatch):
+    import tally.operators.words as words
+
+    df = lines(spark, ["The cat the dog", "a cat", "THE end"])
+    stop = spark.createDataFrame([("the",), ("a",)], "word STRING")
+    inline = dict(word_counts(df, stopwords=stop).collect())
+    monkeypatch.setattr(words, "INLINE_LIST_LIMIT", 1)
+    joined = word_counts(df, stopwords=stop)
+    assert dict(joined.collect()) == inline == {"cat": 2, "dog": 1, "end": 1}
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftAnti") < plan.index("Aggregate")
