@@ -199,3 +199,23 @@ def feed_top_terms_snapshots(
     """Every top-terms snapshot of the feed job, one per trigger, as a refreshed word cloud shows them."""
     table = _feed_terms(spark, folder, keywords, stopwords, checkpoint, path, name)
     return table.snapshots(spark).select(F.col("batch").cast("bigint").alias("snapshot"), "word", "n", "weight")
+
+
+def hourly_activity(
+    spark: SparkSession,
+    folder: str,
+    checkpoint: str | None = None,
+    path: str | None = None,
+    name: str = "activity_windows",
+    lateness: str = "14 days",
+) -> DataFrame:
+    """Readings per activity label and hour of creation, late readings within ``lateness`` included.
+
+    Readings without a creation time have no hour and are left out.
+    """
+    path = path or new_folder(spark, name)
+    stream = jobs.sensor_stream(spark, folder)
+    table = jobs.windowed_label_counts_live(
+        stream, _ckpt(spark, checkpoint, name), path, name, lateness=lateness
+    ).drain(TIMEOUT)
+    return jobs.latest_window_counts(table.snapshots(spark))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -191,4 +191,45 @@ __all__ = [
     "line_totals_live",
     "raw_label_counts_live",
     "sensor_stream",
+    "latest_window_counts",
+    "windowed_label_counts_live",
 ]
+
+
+def created_at(column: str = "Creation_Time") -> Column:
+    """Event time of a reading: its creation time in nanoseconds as a timestamp."""
+    return F.timestamp_micros(F.expr(f"`{column}` div 1000"))
+
+
+def windowed_label_counts_live(
+    readings: DataFrame,
+    checkpoint: str,
+    path: str,
+    name: str = "activity_windows",
+    window: str = "1 hour",
+    lateness: str = "14 days",
+    label: str = "gt",
+    trigger: str | None = None,
+) -> LiveTable:
+    """Readings per label and event-time window, with late readings up to ``lateness``.
+
+    The event time is the creation time.  A reading created more than
+    ``lateness`` before the newest reading seen so far is dropped, and the
+    state of windows older than that is evicted, so the state stays bounded
+    however long the stream runs.  Each trigger writes the windows whose
+    counts changed (update mode) as a snapshot; the latest row per window and
+    label is its current count (see ``latest_window_counts``).
+    """
+    events = readings.withColumn("_created", created_at()).withWatermark("_created", lateness)
+    counts = events.groupBy(F.window("_created", window).alias("window"), F.col(label)).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    flat = counts.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), label, "n"
+    )
+    return publish_snapshots(flat, name, checkpoint, path, mode="update", trigger=trigger, state_partitions=SMALL_STATE_PARTITIONS)
+
+
+def latest_window_counts(snapshots: DataFrame, label: str = "gt") -> DataFrame:
+    """The newest count of every (window, label) across update-mode snapshots."""
+    return snapshots.groupBy("window_start", "window_end", label).agg(F.max_by("n", "batch").alias("n"))

@@ -147,3 +147,26 @@ def test_console_sink_runs(spark, workdir, capsys):
     query = publish_console(count_by(jobs.sensor_stream(spark, data), "Model"), os.path.join(workdir, "c"))
     drain(query, 120)
     assert len(query.recentProgress) == 2
+
+
+def test_hourly_windows_drop_only_readings_later_than_the_watermark(spark, workdir):
+    from datetime import datetime, timezone
+
+    data = os.path.join(workdir, "in")
+    os.makedirs(data)
+    base = time.time() - 1000
+
+    def ns(day, hour, minute=0):
+        return int(datetime(2026, 2, day, hour, minute, tzinfo=timezone.utc).timestamp()) * 10**9
+
+    write_json_file(data, "f0.json", [{"Creation_Time": ns(2, 10), "gt": "sit"}, {"Creation_Time": ns(2, 10, 30), "gt": "sit"}], base)
+    write_json_file(data, "f1.json", [{"Creation_Time": ns(5, 8), "gt": "walk"}, {"Creation_Time": ns(2, 10, 59), "gt": "sit"}], base + 1)
+    write_json_file(data, "f2.json", [{"Creation_Time": ns(9, 1), "gt": "sit"}, {"gt": "run"}], base + 2)
+    write_json_file(data, "f3.json", [{"Creation_Time": ns(2, 6), "gt": "walk"}, {"Creation_Time": ns(6, 2), "gt": "sit"}], base + 3)
+    got = live.hourly_activity(spark, data, os.path.join(workdir, "c"), os.path.join(workdir, "o"), "t_hours", lateness="3 days")
+    rows = {(r.window_start.day, r.window_start.hour, r.gt): r.n for r in got.collect()}
+    # Spark filters late readings with the watermark of the trigger before: by the
+    # fourth file it has passed Feb 2 08:00, so the reading of Feb 2 06:00 is
+    # dropped, while the one of Feb 2 10:59 came in time and the one of Feb 6 is
+    # within 3 days of the newest reading.
+    assert rows == {(2, 10, "sit"): 3, (5, 8, "walk"): 1, (9, 1, "sit"): 1, (6, 2, "sit"): 1}
