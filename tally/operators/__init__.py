@@ -5,6 +5,7 @@ from tally.operators.generate import bucketed_uniform, with_random
 from tally.operators.order import sort_by_count, with_position
 from tally.operators.posts import extract_posts, mentioning
 from tally.operators.records import corrupt_by_file, corruption_counts, parse_json_lines
+from tally.operators.reuse import cached
 from tally.operators.summaries import (
     averages,
     count_by,
@@ -19,6 +20,7 @@ __all__ = [
     "at_least",
     "averages",
     "bucketed_uniform",
+    "cached",
     "corrupt_by_file",
     "corruption_counts",
     "count_by",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.text import substring_flag
+from tally.operators.reuse import cached
 from tally.operators.summaries import count_by_flag
 from tally.scratch import scratch_root
 from tally.sources.files import read_csv
@@ -48,14 +49,10 @@ def route_counts_cached(spark: SparkSession, folder: str) -> DataFrame:
     returned table no longer depends on it.
     """
     scratch_root(spark)
-    routes = routes_csv(spark, folder).cache()
-    try:
-        routes.count()
+    with cached(routes_csv(spark, folder)) as routes:
         parts = [_route_count(routes, d, c) for d, c in ROUTE_KEYS.items()]
         result = parts[0].unionByName(parts[1]).unionByName(parts[2])
         return result.checkpoint(eager=True)
-    finally:
-        routes.unpersist()
 
 
 def route_counts_uncached(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.order import with_position
+from tally.operators.summaries import averages, count_by
 from tally.scratch import new_folder, scratch_root
 from tally.sources.files import sample_schema
 from tally.sources.schemas import SENSOR_RECORD
 from tally.streaming import jobs
-from tally.streaming.live import LiveTable
+from tally.streaming.live import SMALL_STATE_PARTITIONS, LiveTable, publish_snapshots
 
 TIMEOUT = 900.0
 
@@ -86,19 +87,19 @@ def activity_snapshots(spark: SparkSession, folder: str, checkpoint: str | None
     rows ``model``, ``gid`` and the means.
     """
     base = _ckpt(spark, checkpoint, "activity-snapshots")
-    counts = jobs.publish_snapshots(
-        jobs.count_by(jobs.sensor_stream(spark, folder), "gt"),
+    counts = publish_snapshots(
+        count_by(jobs.sensor_stream(spark, folder), "gt"),
         "activity_counts",
         f"{base}/counts-checkpoint",
         f"{base}/counts",
-        state_partitions=jobs.SMALL_STATE_PARTITIONS,
+        state_partitions=SMALL_STATE_PARTITIONS,
     )
-    cube = jobs.publish_snapshots(
-        jobs.averages(jobs.sensor_stream(spark, folder), ["gt", ("Model", "model")], measures=["x", "y", "z"], cube=True),
+    cube = publish_snapshots(
+        averages(jobs.sensor_stream(spark, folder), ["gt", ("Model", "model")], measures=["x", "y", "z"], cube=True),
         "device_counts",
         f"{base}/cube-checkpoint",
         f"{base}/cube",
-        state_partitions=jobs.SMALL_STATE_PARTITIONS,
+        state_partitions=SMALL_STATE_PARTITIONS,
     )
     counts.drain(TIMEOUT)
     cube.drain(TIMEOUT)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tally.functions.json import CORRUPT_RECORD, is_blank, json_record
+from tally.functions.json import is_blank, json_record
 from tally.operators.records import corrupt_by_file, corruption_counts, parse_json_lines
 from tally.sources.files import folder_files, read_json, read_lines, read_lines_located, sample_schema
 from tally.sources.schemas import SENSOR_FIELDS
@@ -87,7 +87,6 @@ def fields_lost_by_sampling(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [
-    "CORRUPT_RECORD",
     "corrupt_lines_by_file",
     "corruption_by_label",
     "fields_lost_by_sampling",

@@ -178,9 +178,6 @@ def feed_top_terms_live(
 
 
 __all__ = [
-    "averages",
-    "count_by",
-    "publish_snapshots",
     "append_sensor_records",
     "cube_live",
     "feed_stream",

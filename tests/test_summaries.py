@@ -72,3 +72,14 @@ def test_contains_flag_has_three_values(spark):
 def test_drop_ignores_case_and_unknown_names(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     assert drop_ignoring_case(df, ["MODEL", "Count", "battery"]).columns == ["gt", "x"]
+
+
+def test_cached_block_reads_memory_and_releases(spark):
+    from tally.operators.reuse import cached
+
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    with cached(df) as held:
+        plan = count_by(held, "gt")._jdf.queryExecution().executedPlan().toString()
+        assert "InMemoryTableScan" in plan
+        assert held.storageLevel.useMemory
+    assert not df.storageLevel.useMemory
