@@ -40,9 +40,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_sql(spark, data_dir, job, sql, scale):
     folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no tables in {folder}")
     assert_same(job(spark, folder), folder, sql)
 
 
