@@ -29,6 +29,7 @@ def pandas_plus_one() -> Callable[[Column], Column]:
 
     The output has the batch's length and each value depends only on its own
     row, so the result does not depend on how rows are cut into batches.
+    A pandas float Series holds NULL as NaN, so a NaN input comes back NULL.
     """
     def add_one(v: pd.Series) -> pd.Series:
         return v.astype("float64") + 1.0
