@@ -28,12 +28,18 @@ def _ckpt(spark: SparkSession, checkpoint: str | None, label: str) -> str:
     return checkpoint or new_folder(spark, f"{label}-checkpoint")
 
 
+def _folders(spark: SparkSession, checkpoint: str | None, label: str) -> tuple[str, str]:
+    """The checkpoint and, beside it, the folder of the live table's snapshots."""
+    ckpt = _ckpt(spark, checkpoint, label)
+    return ckpt, f"{ckpt.rstrip('/')}-tables/{label}"
+
+
 def activity_label_counts(
     spark: SparkSession, folder: str, checkpoint: str | None = None, name: str = "activity_counts"
 ) -> DataFrame:
     """Running readings per activity label over sensor files, one file per trigger."""
     stream = jobs.sensor_stream(spark, folder)
-    table = jobs.label_counts_live(stream, _ckpt(spark, checkpoint, name), name).drain(TIMEOUT)
+    table = jobs.label_counts_live(stream, *_folders(spark, checkpoint, name), name).drain(TIMEOUT)
     return table.current(spark)
 
 
@@ -42,7 +48,7 @@ def activity_cube(
 ) -> DataFrame:
     """Running cube of mean x, y, z by label and model over sensor files."""
     stream = jobs.sensor_stream(spark, folder)
-    table = jobs.cube_live(stream, _ckpt(spark, checkpoint, name), name).drain(TIMEOUT)
+    table = jobs.cube_live(stream, *_folders(spark, checkpoint, name), name).drain(TIMEOUT)
     return table.current(spark)
 
 
@@ -51,7 +57,7 @@ def model_counts(
 ) -> DataFrame:
     """Running readings per phone model, published as ``name`` after every trigger."""
     stream = jobs.sensor_stream(spark, folder)
-    table = jobs.label_counts_live(stream, _ckpt(spark, checkpoint, name), name, label="Model").drain(TIMEOUT)
+    table = jobs.label_counts_live(stream, *_folders(spark, checkpoint, name), name, label="Model").drain(TIMEOUT)
     return table.current(spark)
 
 
@@ -70,7 +76,9 @@ def query_model_counts(
     """
     scratch_root(spark)
     stream = jobs.sensor_stream(spark, folder)
-    table = jobs.label_counts_live(stream, _ckpt(spark, checkpoint, name), name, label="Model", trigger="100 milliseconds")
+    table = jobs.label_counts_live(
+        stream, *_folders(spark, checkpoint, name), name, label="Model", trigger="100 milliseconds"
+    )
     try:
         table.drain(TIMEOUT)
         return spark.sql(sql).checkpoint(eager=True)
@@ -125,7 +133,7 @@ def raw_activity_label_counts(
     wrong type count under a NULL label.
     """
     schema = sample_schema(spark, folder)
-    table = jobs.raw_label_counts_live(spark, folder, schema, _ckpt(spark, checkpoint, name), name).drain(TIMEOUT)
+    table = jobs.raw_label_counts_live(spark, folder, schema, *_folders(spark, checkpoint, name), name).drain(TIMEOUT)
     return table.current(spark)
 
 
@@ -140,7 +148,7 @@ def streamed_sensor_records(
 
 def line_totals(spark: SparkSession, folder: str, checkpoint: str | None = None, name: str = "line_totals") -> DataFrame:
     """Running number of lines and characters over text files arriving in ``folder``."""
-    table = jobs.line_totals_live(spark, folder, _ckpt(spark, checkpoint, name), name).drain(TIMEOUT)
+    table = jobs.line_totals_live(spark, folder, *_folders(spark, checkpoint, name), name).drain(TIMEOUT)
     return table.current(spark)
 
 

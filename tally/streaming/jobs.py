@@ -27,7 +27,6 @@ from tally.streaming.live import (
     append_to_files,
     backlog_partitions,
     drain,
-    publish_memory,
     publish_snapshots,
 )
 
@@ -43,18 +42,26 @@ def sensor_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1)
 
 
 def label_counts_live(
-    readings: DataFrame, checkpoint: str, name: str = "activity_counts", label: str = "gt", trigger: str | None = None
+    readings: DataFrame,
+    checkpoint: str,
+    path: str,
+    name: str = "activity_counts",
+    label: str = "gt",
+    trigger: str | None = None,
 ) -> LiveTable:
     """Running number of readings per label, republished after every trigger.
 
     The state holds one count per label; NULL labels form a group.
     """
-    return publish_memory(count_by(readings, label), name, checkpoint, trigger=trigger)
+    return publish_snapshots(
+        count_by(readings, label), name, checkpoint, path, trigger=trigger, state_partitions=SMALL_STATE_PARTITIONS
+    )
 
 
 def cube_live(
     readings: DataFrame,
     checkpoint: str,
+    path: str,
     name: str = "device_counts",
     keys: Iterable[str | tuple[str, str]] = ("gt", ("Model", "model")),
     measures: Iterable[str] = ("x", "y", "z"),
@@ -62,7 +69,7 @@ def cube_live(
 ) -> LiveTable:
     """Running cube of means over every subset of ``keys``, with ``gid`` per subtotal."""
     cube = averages(readings, list(keys), measures=list(measures), cube=True)
-    return publish_memory(cube, name, checkpoint, trigger=trigger)
+    return publish_snapshots(cube, name, checkpoint, path, trigger=trigger, state_partitions=SMALL_STATE_PARTITIONS)
 
 
 def raw_label_counts_live(
@@ -70,12 +77,13 @@ def raw_label_counts_live(
     folder: str,
     schema: StructType,
     checkpoint: str,
+    path: str,
     name: str = "activity_counts",
     trigger: str | None = None,
 ) -> LiveTable:
     """Label counts over raw JSON Lines parsed under ``schema``; corrupt lines count under NULL."""
     records = json_line_stream(spark, folder, schema)
-    return label_counts_live(records, checkpoint, name, trigger=trigger)
+    return label_counts_live(records, checkpoint, path, name, trigger=trigger)
 
 
 def append_sensor_records(
@@ -90,6 +98,7 @@ def line_totals_live(
     spark: SparkSession,
     folder: str,
     checkpoint: str,
+    path: str,
     name: str = "line_totals",
     trigger: str | None = None,
     files_per_trigger: int | None = None,
@@ -101,7 +110,7 @@ def line_totals_live(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("chars"),
     )
-    return publish_memory(totals, name, checkpoint, trigger=trigger)
+    return publish_snapshots(totals, name, checkpoint, path, trigger=trigger, state_partitions=SMALL_STATE_PARTITIONS)
 
 
 def frequent_words_live(

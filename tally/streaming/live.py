@@ -3,13 +3,13 @@
 Two ways to publish a complete-mode result:
 
 * ``publish_memory`` keeps it in Spark's memory sink, registered as a view.
-  The table lives in the driver, so use it for results whose size is bounded
-  by a small key set (labels, models).
+  The table lives in the driver and starts empty after a restart, so use it
+  for small results that need no history.
 * ``publish_snapshots`` writes each trigger's result to its own parquet
   folder ``<path>/batch=<id>`` through ``foreachBatch`` and points the view at
   the newest one.  A retried trigger overwrites its own folder, so a retry is
-  harmless, and the history of snapshots stays readable.  Use it for results
-  that grow with the data (vocabularies).
+  harmless, the history of snapshots stays readable, and a restarted job
+  shows its last result at once.  The jobs use it for every live table.
 
 Appended records go to ``append_to_files``: Spark's file sink, whose commit
 log makes every record land exactly once across restarts.
@@ -121,10 +121,17 @@ class LiveTable:
         return self
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The result as of the last completed trigger."""
+        """The result as of the last completed trigger, also (re)registered as the view ``name``.
+
+        A snapshot table survives a restart: a job resumed without new input
+        still shows its last result.  A memory table is empty after a restart
+        until a trigger with new input has run.
+        """
         if self.path is None:
             return spark.table(self.name)
-        return latest_snapshot(spark, self.path)
+        table = latest_snapshot(spark, self.path)
+        table.createOrReplaceTempView(self.name)
+        return table
 
     def snapshots(self, spark: SparkSession) -> DataFrame:
         """Every trigger's result, with its trigger number in column ``batch``."""

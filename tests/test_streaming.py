@@ -45,7 +45,8 @@ def test_stream_equals_batch_over_several_triggers(spark, workdir):
     data = os.path.join(workdir, "in")
     os.makedirs(data)
     stage(data, range(4))
-    table = jobs.label_counts_live(jobs.sensor_stream(spark, data), os.path.join(workdir, "ckpt"), "t_counts").drain(120)
+    ckpt, out = os.path.join(workdir, "ckpt"), os.path.join(workdir, "out")
+    table = jobs.label_counts_live(jobs.sensor_stream(spark, data), ckpt, out, "t_counts").drain(120)
     assert len(table.query.recentProgress) >= 4
     assert dict(spark.sql("SELECT * FROM t_counts").collect()) == batch_counts(spark, data)
 
@@ -61,6 +62,21 @@ def test_restart_neither_loses_nor_recounts(spark, workdir):
     second = dict(live.activity_label_counts(spark, data, ckpt, "t_restart").collect())
     assert second == batch_counts(spark, data)
     assert sum(second.values()) == 150
+    again = dict(live.activity_label_counts(spark, data, ckpt, "t_restart").collect())
+    assert again == second
+    assert dict(spark.sql("SELECT * FROM t_restart").collect()) == second
+
+
+def test_memory_table_is_queryable_by_name(spark, workdir):
+    from tally.streaming.live import publish_memory
+
+    data = os.path.join(workdir, "in")
+    os.makedirs(data)
+    stage(data, range(3))
+    table = publish_memory(count_by(jobs.sensor_stream(spark, data), "gt"), "t_memory", os.path.join(workdir, "c"))
+    table.drain(120)
+    assert len(table.query.recentProgress) == 3
+    assert dict(spark.sql("SELECT * FROM t_memory").collect()) == batch_counts(spark, data)
 
 
 def test_cube_stream_equals_batch(spark, workdir):
@@ -131,7 +147,9 @@ def test_line_totals_bounded_by_bytes(spark, workdir):
     lines = ["héllo  world", "", "\ttab", "x" * 50]
     for k in range(5):
         write_lines(data, f"f{k}.txt", lines, base + k)
-    table = jobs.line_totals_live(spark, data, os.path.join(workdir, "ckpt"), "t_totals", bytes_per_trigger=150)
+    table = jobs.line_totals_live(
+        spark, data, os.path.join(workdir, "ckpt"), os.path.join(workdir, "out"), "t_totals", bytes_per_trigger=150
+    )
     table.drain(120)
     got = table.current(spark).first()
     assert (got.n, got.chars) == (20, 5 * sum(len(v) for v in lines))
