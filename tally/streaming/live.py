@@ -190,7 +190,12 @@ def publish_snapshots(
         out.write.mode("overwrite").parquet(target)
         spark.read.parquet(target).createOrReplaceTempView(name)
 
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = (
+        df.writeStream.queryName(name)
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+    )
     with stream_settings(spark, state_partitions, rocksdb):
         query = _trigger(writer, trigger).start()
     return LiveTable(name, query, path, continuous=trigger is not None)

@@ -140,6 +140,23 @@ def test_query_live_table_while_running(spark, workdir):
     assert not any(q.name == "t_models" for q in spark.streams.active)
 
 
+def test_running_live_table_is_named_and_stoppable(spark, workdir):
+    data = os.path.join(workdir, "in")
+    os.makedirs(data)
+    stage(data, range(2))
+    table = jobs.label_counts_live(
+        jobs.sensor_stream(spark, data), os.path.join(workdir, "c"), os.path.join(workdir, "o"), "t_running",
+        trigger="100 milliseconds",
+    )
+    try:
+        table.drain(120)
+        assert [q.name for q in spark.streams.active].count("t_running") == 1
+        assert sum(r.n for r in spark.sql("SELECT * FROM t_running").collect()) == 100
+    finally:
+        table.stop()
+    assert "t_running" not in [q.name for q in spark.streams.active]
+
+
 def test_line_totals_bounded_by_bytes(spark, workdir):
     data = os.path.join(workdir, "lines")
     os.makedirs(data)
