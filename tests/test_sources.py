@@ -54,3 +54,15 @@ def test_text_lines_break_at_lf_crlf_and_cr(spark, workdir):
     got = sorted(r.value for r in read_lines(spark, folder).collect())
     want = sorted(["first", "", " \t ", "ends in cr", "mid", "break", "mid", "break", "zero​width﻿bom", "last"])
     assert got == want
+
+
+def test_glass_flags_spread_rows_over_two_partitions(spark, workdir):
+    from tally.plans.csv_files import glass_flag_counts
+
+    df = spark.createDataFrame(RETAIL * 3, ", ".join(f"{c} STRING" for c in COLUMNS))
+    folder = os.path.join(workdir, "retail")
+    df.write.option("header", "true").option("escape", '"').csv(folder)
+    result = glass_flag_counts(spark, folder)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning(2)" in plan
+    assert dict(result.collect()) == {False: 9, None: 6}
