@@ -205,3 +205,21 @@ def test_hourly_windows_drop_only_readings_later_than_the_watermark(spark, workd
     # dropped, while the one of Feb 2 10:59 came in time and the one of Feb 6 is
     # within 3 days of the newest reading.
     assert rows == {(2, 10, "sit"): 3, (5, 8, "walk"): 1, (9, 1, "sit"): 1, (6, 2, "sit"): 1}
+
+
+def test_state_width_is_set_per_job_and_the_session_restored(spark, workdir):
+    from tally.streaming.live import SMALL_STATE_PARTITIONS, backlog_partitions
+
+    data = os.path.join(workdir, "in")
+    os.makedirs(data)
+    stage(data, range(2))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    table = jobs.label_counts_live(
+        jobs.sensor_stream(spark, data), os.path.join(workdir, "c"), os.path.join(workdir, "o"), "t_width"
+    ).drain(120)
+    state = table.query.lastProgress["stateOperators"][0]
+    assert state["numShufflePartitions"] == SMALL_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert backlog_partitions(spark, data) == 1
+    assert backlog_partitions(spark, data, per_partition=100) == int(before)
+    assert backlog_partitions(spark, os.path.join(workdir, "missing")) == 1
