@@ -74,3 +74,12 @@ def test_random_column_laws(spark, small):
         return (str(r.Device), r.Index if r.Index is not None else -1, r.r)
 
     assert sorted(map(key, rows)) == sorted(map(key, b.collect()))
+
+
+def test_command_line_writes_a_job_result(spark, small, workdir):
+    from tally.__main__ import main, resolve
+
+    assert resolve("text.corpus_top_terms") is text.corpus_top_terms
+    out = os.path.join(workdir, "top")
+    assert main(["routes.busy_route_travellers", small, "--out", out]) == 0
+    assert spark.read.parquet(out).collect() == routes.busy_route_travellers(spark, small).collect()
