@@ -1,7 +1,7 @@
 """Run a named job and show or save its result.
 
     python -m tally text.corpus_top_terms /data/tables
-    spark-submit -m tally readings.key_frequencies /data/tables --out /data/results/keys
+    spark-submit --py-files tally.zip tally/__main__.py readings.key_frequencies /data/tables --out /data/results/keys
 
 The job is ``<module>.<function>`` of ``tally.plans``, any function taking
 the session and a folder.  With ``--out`` the result is written as parquet
