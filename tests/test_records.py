@@ -14,6 +14,7 @@ from tally.plans.sensor_files import (
 from tally.sources.files import folder_files, read_lines
 from tally.sources.schemas import SENSOR_FIELDS
 
+# Made-up sensor lines for the test; some are deliberately malformed or wrongly typed.
 FIRST = [
     '{"Arrival_Time": 1, "Creation_Time": 10, "Device": "d1", "Index": 5, "Model": "m", "User": "a", "gt": "sit", "x": 1.5, "y": 2, "z": 3.0}',
     '',

@@ -2,6 +2,7 @@ import os
 
 from tally.sources.files import read_csv, read_lines
 
+# Made-up invoice lines for the test.
 RETAIL = [
     ("536365", "85123A", "TIN BOX, SMALL", "6", "12/1/2010 8:26", "2.55", "17850", "United Kingdom"),
     ("536366", "22633", 'BAKER\'S "BEST" JAR', "-1", "12/1/2010 8:28", "0.450", None, "Côte d'Ambre"),

@@ -24,6 +24,7 @@ def write_json_file(folder, name, rows, stamp):
 
 
 def reading(i):
+    """A made-up sensor reading for the test."""
     label = LABELS[i % len(LABELS)]
     row = {"Index": i, "Model": f"m{i % 3}", "x": i / 7, "y": float(i % 5), "z": None}
     if label is not None:
