@@ -67,3 +67,10 @@ def test_glass_flags_spread_rows_over_two_partitions(spark, workdir):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "RoundRobinPartitioning(2)" in plan
     assert dict(result.collect()) == {False: 9, None: 6}
+
+
+def test_socket_reader_is_a_lazy_line_stream(spark):
+    from tally.sources.streams import socket_lines
+
+    lines = socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["value"]
