@@ -11,19 +11,19 @@ from tally.scratch import scratch_root
 SMALL_RESULT = 200_000
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", stable: bool = False) -> DataFrame:
     """``df`` sorted by ``order`` with ``name`` = 1-based place in that order.
 
-    The input is first materialized with ``checkpoint`` in the session's
-    checkpoint folder, so the rows are computed once and survive the loss of
-    an executor.  A small result is then numbered by a single window; a large
+    Unless ``stable`` says the input is already a plain read of stored files,
+    it is first materialized with ``checkpoint`` in the session's checkpoint
+    folder, so the rows are computed once and survive the loss of an executor.  A small result is then numbered by a single window; a large
     one is range-partitioned by the sort, each partition's first position is
     derived from the sizes of the partitions before it (a table with one row
     per partition), and rows are numbered within their partition, so no task
     ever holds more than its own range.
     """
     scratch_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+    fixed = df if stable else df.checkpoint(eager=True)
     if fixed.count() <= SMALL_RESULT:
         ranked = fixed.withColumn(name, F.row_number().over(Window.orderBy(*order)))
         return ranked.orderBy(F.col(name))

@@ -158,7 +158,7 @@ def frequent_line_words(
     """Words of the line stream seen at least 20 times, most frequent first, with ``position``."""
     path = path or new_folder(spark, name)
     table = jobs.frequent_words_live(spark, folder, _ckpt(spark, checkpoint, name), path, name).drain(TIMEOUT)
-    return with_position(table.current(spark), [F.col("n").desc(), F.col("word").asc()])
+    return with_position(table.current(spark), [F.col("n").desc(), F.col("word").asc()], stable=True)
 
 
 def ingested_posts(spark: SparkSession, folder: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
