@@ -83,6 +83,8 @@ def word_counts(
     lowered = _lowered_words(stopwords)
     if isinstance(lowered, list):
         return without_stopwords(t, lowered, word).groupBy(word).agg(F.count(F.lit(1)).alias(count))
+    if df.isStreaming:
+        raise ValueError(f"a stream needs a stop list of at most {INLINE_LIST_LIMIT} words")
     counts = t.groupBy(word).agg(F.count(F.lit(1)).alias(count))
     return counts.join(lowered, F.lower(F.col(word)) == F.col("_w"), "left_anti")
 

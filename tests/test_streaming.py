@@ -224,3 +224,20 @@ def test_state_width_is_set_per_job_and_the_session_restored(spark, workdir):
     assert backlog_partitions(spark, data) == 1
     assert backlog_partitions(spark, data, per_partition=100) == int(before)
     assert backlog_partitions(spark, os.path.join(workdir, "missing")) == 1
+
+
+def test_streams_refuse_word_lists_too_long_to_inline(spark, workdir, monkeypatch):
+    import pytest
+
+    import tally.operators.words as words
+    from tally.operators.posts import mentioning
+
+    data = os.path.join(workdir, "lines")
+    os.makedirs(data)
+    stop = spark.createDataFrame([("a",), ("b",)], "word STRING")
+    monkeypatch.setattr(words, "INLINE_LIST_LIMIT", 1)
+    stream = spark.readStream.text(data)
+    with pytest.raises(ValueError):
+        word_counts(stream, stopwords=stop)
+    with pytest.raises(ValueError):
+        mentioning(stream.withColumnRenamed("value", "text"), stop, key="text")
