@@ -14,7 +14,7 @@ from tally.operators.summaries import (
     numeric_columns,
     value_frequencies,
 )
-from tally.operators.words import at_least, tokens, top_terms, without_stopwords, word_counts
+from tally.operators.words import at_least, tokens, top_terms, weigh_terms, without_stopwords, word_counts
 
 __all__ = [
     "at_least",
@@ -35,6 +35,7 @@ __all__ = [
     "tokens",
     "top_terms",
     "value_frequencies",
+    "weigh_terms",
     "with_position",
     "with_random",
     "without_stopwords",

@@ -111,12 +111,23 @@ def top_terms(
     computed over those ``k`` rows only.
     """
     top = at_least(counts, min_count, count).orderBy(F.col(count).desc(), F.col(word).asc()).limit(k)
-    everything = Window.partitionBy()
+    return weigh_terms(top, min_terms, word=word, count=count)
+
+
+def weigh_terms(
+    top: DataFrame, min_terms: int = 3, by: tuple[str, ...] = (), word: str = "word", count: str = "n"
+) -> DataFrame:
+    """Add ``weight = n / largest n`` to already cut top terms, per group of ``by``.
+
+    Groups with fewer than ``min_terms`` words are dropped.  The input holds
+    at most k rows per group, so the windows stay small.
+    """
+    group = Window.partitionBy(*by)
     return (
-        top.withColumn("_terms", F.count(F.lit(1)).over(everything))
-        .withColumn("weight", F.col(count).cast("double") / F.max(count).over(everything))
+        top.withColumn("_terms", F.count(F.lit(1)).over(group))
+        .withColumn("weight", F.col(count).cast("double") / F.max(count).over(group))
         .where(F.col("_terms") >= F.lit(min_terms))
-        .select(word, count, "weight")
+        .select(*by, word, count, "weight")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.order import with_position
+from tally.operators.words import weigh_terms
 from tally.operators.summaries import averages, count_by
 from tally.scratch import new_folder, scratch_root
 from tally.sources.files import sample_schema
@@ -22,6 +23,7 @@ from tally.streaming import jobs
 from tally.streaming.live import SMALL_STATE_PARTITIONS, LiveTable, publish_snapshots
 
 TIMEOUT = 900.0
+MIN_TERMS = 3
 
 
 def _ckpt(spark: SparkSession, checkpoint: str | None, label: str) -> str:
@@ -207,7 +209,9 @@ def feed_top_terms_snapshots(
 ) -> DataFrame:
     """Every top-terms snapshot of the feed job, one per trigger, as a refreshed word cloud shows them."""
     table = _feed_terms(spark, folder, keywords, stopwords, checkpoint, path, name)
-    return table.snapshots(spark).select(F.col("batch").cast("bigint").alias("snapshot"), "word", "n", "weight")
+    stored = table.snapshots(spark).withColumnRenamed("batch", "snapshot")
+    weighed = weigh_terms(stored, MIN_TERMS, by=("snapshot",))
+    return weighed.select(F.col("snapshot").cast("bigint").alias("snapshot"), "word", "n", "weight")
 
 
 def hourly_activity(

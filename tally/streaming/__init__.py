@@ -8,6 +8,7 @@ from tally.streaming.live import (
     publish_console,
     publish_memory,
     publish_snapshots,
+    publish_top_k,
     snapshot_ids,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "publish_console",
     "publish_memory",
     "publish_snapshots",
+    "publish_top_k",
     "snapshot_ids",
 ]

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tally.functions.text import POST_BREAK, SPACE
 from tally.operators.posts import extract_posts, mentioning
 from tally.operators.summaries import averages, count_by
-from tally.operators.words import at_least, top_terms, word_counts
+from tally.operators.words import at_least, weigh_terms, word_counts
 from tally.sources.schemas import SENSOR_FIELDS, SENSOR_RECORD
 from tally.sources.streams import file_stream, json_line_stream, line_stream
 from tally.streaming.live import (
@@ -28,6 +28,7 @@ from tally.streaming.live import (
     backlog_partitions,
     drain,
     publish_snapshots,
+    publish_top_k,
 )
 
 FEED_FIELDS = "msg_id BIGINT, received_at TIMESTAMP, payload STRING"
@@ -167,19 +168,21 @@ def feed_top_terms_live(
 
     Posts are parsed and matched in the stream; their words (split at single
     spaces and line breaks), minus stop words, are counted in the stream's
-    state.  Each trigger outputs only the words that have reached
-    ``min_count`` (the state keeps every word), and on that output the cut to
-    the ``k`` most frequent words and their weights are computed and saved as
-    a snapshot.
+    state.  Each trigger passes on only the words whose counts changed and
+    have reached ``min_count`` (the state keeps every word), and they are
+    merged into the stored top ``k`` (see ``publish_top_k``).  The published
+    table adds the weights and is empty while fewer than ``min_terms`` words
+    qualify.
     """
     posts = mentioning(extract_posts(feed_stream(spark, folder), keep=("msg_id",)), keywords)
     counts = at_least(word_counts(posts, "text", POST_BREAK, stopwords=stopwords), min_count)
-    return publish_snapshots(
+    return publish_top_k(
         counts,
         name,
         checkpoint,
         path,
-        finish=lambda batch: top_terms(batch, k=k, min_count=min_count, min_terms=min_terms),
+        k,
+        finish=lambda top: weigh_terms(top, min_terms),
         trigger=trigger,
         state_partitions=backlog_partitions(spark, folder),
         rocksdb=True,

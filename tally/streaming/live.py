@@ -26,6 +26,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -97,6 +98,7 @@ class LiveTable:
     query: StreamingQuery
     path: str | None = None
     continuous: bool = False
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def drain(self, timeout: float = 900.0) -> LiveTable:
         """Wait until the query has read everything available; a timeout is an error.
@@ -130,11 +132,13 @@ class LiveTable:
         if self.path is None:
             return spark.table(self.name)
         table = latest_snapshot(spark, self.path)
+        if self.finish is not None:
+            table = self.finish(table)
         table.createOrReplaceTempView(self.name)
         return table
 
     def snapshots(self, spark: SparkSession) -> DataFrame:
-        """Every trigger's result, with its trigger number in column ``batch``."""
+        """Every trigger's stored result, with its trigger number in column ``batch``."""
         if self.path is None:
             raise ValueError("memory tables keep no history; publish with publish_snapshots")
         return spark.read.parquet(self.path)
@@ -216,6 +220,55 @@ def publish_console(
         return _trigger(writer, trigger).start()
 
 
+def publish_top_k(
+    df: DataFrame,
+    name: str,
+    checkpoint: str,
+    path: str,
+    k: int,
+    finish: Callable[[DataFrame], DataFrame],
+    key: str = "word",
+    count: str = "n",
+    trigger: str | None = None,
+    state_partitions: int | None = None,
+    rocksdb: bool = False,
+) -> LiveTable:
+    """Keep the ``k`` largest running counts of a stream, merging only what changed.
+
+    ``df`` is a running count per ``key`` (counts only grow).  In update mode
+    each trigger hands over the keys whose counts changed, with their new
+    totals.  A key outside the previous top ``k`` whose count did not change
+    still ranks below all of them, so the new top ``k`` is the top ``k`` of
+    the previous one with the changed keys put in: exact, and costing the
+    number of changed keys plus ``k`` per trigger instead of the whole
+    vocabulary.  Each trigger's top ``k`` is stored as ``path/batch=<id>``
+    (overwritten on retry, read back on restart); ``finish`` turns it into
+    the published table, registered as the view ``name``.
+    """
+    spark = df.sparkSession
+    order = [F.col(count).desc(), F.col(key).asc()]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(key, count)
+        earlier = [i for i in snapshot_ids(spark, path) if i < batch_id]
+        if earlier:
+            previous = spark.read.parquet(f"{path}/batch={earlier[-1]}").select(key, count)
+            changed = previous.join(changed, key, "left_anti").unionByName(changed)
+        target = f"{path}/batch={batch_id}"
+        changed.orderBy(*order).limit(int(k)).write.mode("overwrite").parquet(target)
+        finish(spark.read.parquet(target)).createOrReplaceTempView(name)
+
+    writer = (
+        df.writeStream.queryName(name)
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
+    )
+    with stream_settings(spark, state_partitions, rocksdb):
+        query = _trigger(writer, trigger).start()
+    return LiveTable(name, query, path, continuous=trigger is not None, finish=finish)
+
+
 def append_to_files(
     df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: str | None = None
 ) -> StreamingQuery:

@@ -241,3 +241,35 @@ def test_streams_refuse_word_lists_too_long_to_inline(spark, workdir, monkeypatc
         word_counts(stream, stopwords=stop)
     with pytest.raises(ValueError):
         mentioning(stream.withColumnRenamed("value", "text"), stop, key="text")
+
+
+def test_top_k_merge_equals_a_full_ranking_after_every_trigger(spark, workdir):
+    from collections import Counter
+
+    from tally.sources.streams import line_stream
+    from tally.streaming.live import publish_top_k
+
+    data = os.path.join(workdir, "lines")
+    os.makedirs(data)
+    base = time.time() - 1000
+    files = [["b b c", "a"], ["d d d", "c c"], ["a a a a", "e"], ["e e e e e", "b"]]
+    for i, lines in enumerate(files[:3]):
+        write_lines(data, f"f{i}.txt", lines, base + i)
+    ckpt, out = os.path.join(workdir, "ckpt"), os.path.join(workdir, "out")
+
+    def run():
+        counts = word_counts(line_stream(spark, data, files_per_trigger=1), "value", SPACE)
+        return publish_top_k(counts, "t_top", ckpt, out, k=2, finish=lambda t: t).drain(120)
+
+    def brute(upto):
+        c = Counter(w for lines in files[:upto] for line in lines for w in line.split(" "))
+        return sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+
+    table = run()
+    write_lines(data, "f3.txt", files[3], base + 3)
+    table = run()
+    snaps = table.snapshots(spark).collect()
+    for batch in range(4):
+        got = sorted(((r.word, r.n) for r in snaps if r.batch == batch), key=lambda kv: (-kv[1], kv[0]))
+        assert got == brute(batch + 1)
+    assert [(r.word, r.n) for r in table.current(spark).orderBy(F.desc("n")).collect()] == brute(4)
