@@ -273,3 +273,20 @@ def test_top_k_merge_equals_a_full_ranking_after_every_trigger(spark, workdir):
         got = sorted(((r.word, r.n) for r in snaps if r.batch == batch), key=lambda kv: (-kv[1], kv[0]))
         assert got == brute(batch + 1)
     assert [(r.word, r.n) for r in table.current(spark).orderBy(F.desc("n")).collect()] == brute(4)
+
+
+def test_activity_snapshots_follow_every_trigger(spark, workdir):
+    data = os.path.join(workdir, "in")
+    os.makedirs(data)
+    stage(data, range(3))
+    snaps = live.activity_snapshots(spark, data, os.path.join(workdir, "c"))
+    counts = snaps.where("live_table = 'activity_counts'")
+    for k in range(3):
+        got = {r.gt: r.n for r in counts.where(counts.snapshot == k).collect()}
+        want = {}
+        for i in range(0, (k + 1) * 50):
+            label = reading(i).get("gt")
+            want[label] = want.get(label, 0) + 1
+        assert got == want
+    cube = snaps.where("live_table = 'device_counts' AND gid = 3")
+    assert sorted(r.snapshot for r in cube.collect()) == [0, 1, 2]
