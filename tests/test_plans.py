@@ -83,3 +83,22 @@ def test_command_line_writes_a_job_result(spark, small, workdir):
     out = os.path.join(workdir, "top")
     assert main(["routes.busy_route_travellers", small, "--out", out]) == 0
     assert spark.read.parquet(out).collect() == routes.busy_route_travellers(spark, small).collect()
+
+
+GROUPED = [
+    readings.count_by_device,
+    readings.key_frequencies,
+    readings.acceleration_cube,
+    readings.averages_by_label,
+    routes.traveller_totals,
+    retail.invoice_totals,
+    feed.distinct_posts,
+    text.frequent_words,
+]
+
+
+@pytest.mark.parametrize("job", GROUPED, ids=[j.__name__ for j in GROUPED])
+def test_grouped_jobs_combine_before_the_shuffle(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "partial_" in plan[exchange:]
