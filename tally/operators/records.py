@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from tally.functions.json import CORRUPT_RECORD, is_blank, json_record, with_corrupt_field
 
@@ -15,28 +15,42 @@ def parse_json_lines(
     value: str = "value",
     keep: tuple[str, ...] = (),
     corrupt: str = CORRUPT_RECORD,
+    strict_text: bool = True,
 ) -> DataFrame:
     """One record per non-blank line of ``lines`` under ``schema``.
 
     A sound line gives its declared fields (NULL when absent or JSON null;
     undeclared fields are dropped) and a NULL corrupt-record column.  A line
-    that is not a JSON object, or whose field holds a value of another type,
-    gives NULL in every declared field and its own text in ``corrupt``.
-    Columns follow ``schema``; the corrupt-record column is appended when the
-    schema lacks it.  Works on batch and streaming DataFrames alike.
+    that is not a JSON object, or whose field holds a value of another JSON
+    type, gives NULL in every declared field and its own text in ``corrupt``.
+    With ``strict_text`` a text field must hold a JSON string (text fields are
+    parsed as VARIANT to see their type, in the same single parse); without
+    it a text field takes any JSON value as its JSON text, as Spark's JSON
+    reader does.  Columns follow ``schema``; the corrupt-record column is
+    appended when the schema lacks it.  Works on batch and streaming
+    DataFrames alike.
     """
     full = with_corrupt_field(schema, corrupt)
+    text = [f.name for f in full.fields if strict_text and f.name != corrupt and isinstance(f.dataType, StringType)]
+    parse = StructType([StructField(f.name, VariantType() if f.name in text else f.dataType) for f in full.fields])
     parsed = lines.where(~is_blank(F.col(value))).select(
-        *keep, json_record(F.col(value), schema, corrupt).alias("_record")
+        *keep, F.col(value).alias("_line"), json_record(F.col("_line"), parse, corrupt).alias("_record")
     )
-    bad = F.col(f"_record.{corrupt}").isNotNull()
+    field = F.col("_record").getField
+    wrong_text = F.lit(False)
+    for name in text:
+        kind = F.schema_of_variant(field(name))
+        wrong_text = wrong_text | (field(name).isNotNull() & ~kind.isin("STRING", "VOID"))
+    bad_text = F.coalesce(wrong_text, F.lit(False))
+    bad = field(corrupt).isNotNull() | bad_text
     columns = []
-    for field in full.fields:
-        c = F.col("_record").getField(field.name)
-        if field.name == corrupt:
-            columns.append(c.alias(corrupt))
+    for f in full.fields:
+        if f.name == corrupt:
+            columns.append(F.when(bad_text & field(corrupt).isNull(), F.col("_line")).otherwise(field(corrupt)).alias(corrupt))
+        elif f.name in text:
+            columns.append(F.when(~bad, F.variant_get(field(f.name), "$", "string")).alias(f.name))
         else:
-            columns.append(F.when(~bad, c).alias(field.name))
+            columns.append(F.when(~bad, field(f.name)).alias(f.name))
     return parsed.select(*keep, *columns)
 
 

@@ -42,7 +42,7 @@ def file_stream(
 
 
 def json_line_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1
+    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1, strict_text: bool = True
 ) -> DataFrame:
     """Stream of JSON records parsed from text lines, malformed lines kept.
 
@@ -51,7 +51,7 @@ def json_line_stream(
     """
     from tally.operators.records import parse_json_lines
 
-    return parse_json_lines(line_stream(spark, path, files_per_trigger), schema)
+    return parse_json_lines(line_stream(spark, path, files_per_trigger), schema, strict_text=strict_text)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

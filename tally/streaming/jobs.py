@@ -82,8 +82,14 @@ def raw_label_counts_live(
     name: str = "activity_counts",
     trigger: str | None = None,
 ) -> LiveTable:
-    """Label counts over raw JSON Lines parsed under ``schema``; corrupt lines count under NULL."""
-    records = json_line_stream(spark, folder, schema)
+    """Label counts over raw JSON Lines parsed under ``schema``; corrupt lines count under NULL.
+
+    The schema is typically sampled from one file, where a field that mixes
+    numbers and text becomes text; such a field takes any JSON value, as in
+    Spark's reader, so only non-objects and wrong-typed numeric fields are
+    corrupt.
+    """
+    records = json_line_stream(spark, folder, schema, strict_text=False)
     return label_counts_live(records, checkpoint, path, name, trigger=trigger)
 
 

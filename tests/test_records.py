@@ -97,3 +97,12 @@ def test_counts_per_file_law(spark, workdir):
     )
     assert sum(r.n_lines for r in corrupt_by_file(records).collect()) == 7
     assert sum(r.n for r in corruption_counts(records).collect()) == 7
+
+
+def test_text_fields_must_hold_strings_unless_lenient(spark):
+    # Made-up sensor lines for the test.
+    df = spark.createDataFrame([('{"gt": 5, "x": 1}',), ('{"gt": "sit", "Model": {"a": 1}}',), ('{"gt": null}',)], "value STRING")
+    strict = [(r.gt, r._corrupt_record is not None) for r in parse_json_lines(df, SENSOR_FIELDS).collect()]
+    assert strict == [(None, True), (None, True), (None, False)]
+    lenient = [(r.gt, r.Model, r._corrupt_record) for r in parse_json_lines(df, SENSOR_FIELDS, strict_text=False).collect()]
+    assert lenient == [("5", None, None), ("sit", '{"a":1}', None), (None, None, None)]
