@@ -34,7 +34,7 @@ def parse_json_lines(
     text = [f.name for f in full.fields if strict_text and f.name != corrupt and isinstance(f.dataType, StringType)]
     parse = StructType([StructField(f.name, VariantType() if f.name in text else f.dataType) for f in full.fields])
     parsed = lines.where(~is_blank(F.col(value))).select(
-        *keep, F.col(value).alias("_line"), json_record(F.col("_line"), parse, corrupt).alias("_record")
+        *keep, F.col(value).alias("_line"), json_record(F.col(value), parse, corrupt).alias("_record")
     )
     field = F.col("_record").getField
     wrong_text = F.lit(False)
