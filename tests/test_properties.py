@@ -29,3 +29,18 @@ def test_word_counts_match_a_brute_force_count(spark, values, partitions):
     for pattern in (WHITESPACE, SPACE):
         got = dict(word_counts(df, "value", pattern).collect())
         assert got == python_counts(values, pattern)
+
+
+counts = st.dictionaries(st.text(alphabet="abAB,", min_size=0, max_size=3), st.integers(min_value=1, max_value=30), max_size=25)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(table=counts, k=st.integers(min_value=1, max_value=6), min_count=st.integers(min_value=1, max_value=25))
+def test_top_terms_match_a_brute_force_ranking(spark, table, k, min_count):
+    from tally.operators.words import top_terms
+
+    df = spark.createDataFrame(list(table.items()), "word STRING, n BIGINT")
+    got = [(r.word, r.n, r.weight) for r in top_terms(df, k=k, min_count=min_count, min_terms=3).collect()]
+    ranked = sorted(((w, n) for w, n in table.items() if n >= min_count), key=lambda wn: (-wn[1], wn[0]))[:k]
+    want = [] if len(ranked) < 3 else [(w, n, n / ranked[0][1]) for w, n in ranked]
+    assert sorted(got) == sorted(want)
