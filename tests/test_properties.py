@@ -44,3 +44,22 @@ def test_top_terms_match_a_brute_force_ranking(spark, table, k, min_count):
     ranked = sorted(((w, n) for w, n in table.items() if n >= min_count), key=lambda wn: (-wn[1], wn[0]))[:k]
     want = [] if len(ranked) < 3 else [(w, n, n / ranked[0][1]) for w, n in ranked]
     assert sorted(got) == sorted(want)
+
+
+rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.sampled_from(["a", "A", "a ", ""])), st.one_of(st.none(), st.integers(0, 3))),
+    max_size=40,
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=rows, partitions=st.integers(min_value=1, max_value=4))
+def test_multi_key_counts_match_python_counts(spark, data, partitions):
+    from collections import Counter
+
+    from tally.operators.summaries import multi_key_counts
+
+    df = spark.createDataFrame(data, "k STRING, v INT").repartition(partitions)
+    got = {(r.dimension, r.value): r.n for r in multi_key_counts(df, {"k": "k", "v": "v"}).collect()}
+    want = Counter(("k", k) for k, _ in data) + Counter(("v", None if v is None else str(v)) for _, v in data)
+    assert got == dict(want)

@@ -74,3 +74,16 @@ def test_socket_reader_is_a_lazy_line_stream(spark):
 
     lines = socket_lines(spark, "localhost", 9)
     assert lines.isStreaming and lines.columns == ["value"]
+
+
+def test_cached_route_counts_outlive_their_cache(spark, workdir):
+    from tally.plans.csv_files import route_counts_cached, route_counts_uncached
+
+    folder = os.path.join(workdir, "routes")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('DEST_COUNTRY_NAME,ORIGIN_COUNTRY_NAME,count\n"Isles, The",Valdoria,1\nAmbrel,Valdoria,1\nAmbrel,,7\n')
+    cached = route_counts_cached(spark, folder)
+    assert "InMemory" not in cached._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, cached.collect()), key=str) == sorted(map(tuple, route_counts_uncached(spark, folder).collect()), key=str)
+    assert ("count", "1", 2) in [tuple(r) for r in cached.collect()]
