@@ -82,3 +82,14 @@ def test_only_udf_plans_evaluate_python(spark, small):
         assert "EvalPython" not in plan
     assert "BatchEvalPython" in readings.x_plus_one_by_row(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in readings.x_plus_one_by_batch(spark, small)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nan_in_udfs(spark):
+    import math
+
+    df = spark.createDataFrame([(float("nan"),), (None,)], "x DOUBLE")
+    by_row = [r[0] for r in df.select(plus_one()(F.col("x"))).collect()]
+    by_batch = [r[0] for r in df.select(pandas_plus_one()(F.col("x"))).collect()]
+    assert math.isnan(by_row[0]) and by_row[1] is None
+    # pandas holds NULL as NaN, so the vectorized function cannot keep them apart.
+    assert by_batch == [None, None]
