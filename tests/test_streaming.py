@@ -290,3 +290,18 @@ def test_activity_snapshots_follow_every_trigger(spark, workdir):
         assert got == want
     cube = snaps.where("live_table = 'device_counts' AND gid = 3")
     assert sorted(r.snapshot for r in cube.collect()) == [0, 1, 2]
+
+
+def test_feed_stream_filters_before_its_state(spark, workdir):
+    from tally.functions.text import POST_BREAK
+    from tally.operators.posts import extract_posts, mentioning
+
+    data = os.path.join(workdir, "feed")
+    os.makedirs(data)
+    posts = mentioning(extract_posts(jobs.feed_stream(spark, data)), ["eclipse"])
+    counts = word_counts(posts, "text", POST_BREAK, stopwords=["the", "a"])
+    assert counts.isStreaming
+    plan = counts._jdf.queryExecution().analyzed().toString()
+    aggregate = plan.index("Aggregate")
+    assert plan.index("arrays_overlap", aggregate) > aggregate
+    assert plan.index("NOT lower(word", aggregate) > aggregate
