@@ -102,3 +102,19 @@ def test_grouped_jobs_combine_before_the_shuffle(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("Exchange hashpartitioning")
     assert "partial_" in plan[exchange:]
+
+
+PRUNED = [
+    (readings.key_frequencies, "struct<Device:string,Model:string,User:string,gt:string>"),
+    (readings.count_by_device, "struct<Device:string>"),
+    (readings.acceleration_cube, "struct<Model:string,User:string,x:double,y:double,z:double>"),
+    (feed.posts, "struct<msg_id:bigint,payload:string>"),
+    (retail.glass_position, "struct<InvoiceNo:string,StockCode:string,Description:string>"),
+    (routes.busy_route_travellers, "struct<count:int>"),
+    (text.frequent_words, "struct<value:string>"),
+]
+
+
+@pytest.mark.parametrize("job,schema", PRUNED, ids=[p[0].__name__ for p in PRUNED])
+def test_scans_read_only_the_columns_used(spark, small, job, schema):
+    assert f"ReadSchema: {schema}" in plan_of(job(spark, small))
