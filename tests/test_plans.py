@@ -118,3 +118,7 @@ PRUNED = [
 @pytest.mark.parametrize("job,schema", PRUNED, ids=[p[0].__name__ for p in PRUNED])
 def test_scans_read_only_the_columns_used(spark, small, job, schema):
     assert f"ReadSchema: {schema}" in plan_of(job(spark, small))
+
+
+def test_route_filter_reaches_the_scan(spark, small):
+    assert "PushedFilters: [IsNotNull(count), GreaterThan(count,5000)]" in plan_of(routes.busy_route_travellers(spark, small))
