@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.common import only_first_rows, settled
+from tally.llm.common import only_first_rows, read_documents, settled, small_batches
 from tally.llm.jobs import DOMAIN_TARGETS, labelled_domains, packed_documents
 from tally.llm.language import UNDETERMINED, language_of, learn_profiles
 from tally.llm.mixing import mix_domains
 from tally.llm.secrets import masked
 from tally.llm.simhash import near_duplicates
-from tally.sources import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,6 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Texts that are null, have no letter or share no frequent n-gram with any
     language go.
     """
+    small_batches(spark)
     found = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), learn_profiles(docs)).alias("found"))
     kept = found.filter((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") > 0))
     lang = F.coalesce("doc.lang", "found.lang").alias("lang")
@@ -37,6 +37,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     A repeated row stays once.  Rows without an id cannot be told apart from
     others, and all stay.
     """
+    small_batches(spark)
     groups = near_duplicates(docs, shingle_words=3, radius=3)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
     kept = only_first_rows(docs, "doc_id").join(first, docs["doc_id"] == F.col("_first"), "left_semi")
@@ -45,6 +46,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask every secret in the texts; other texts stay as they are."""
+    small_batches(spark)
     clean = docs.withColumn("text", masked(F.col("text")))
     return clean.withColumn("n_chars", F.char_length("text").cast("long"))
 
@@ -61,6 +63,7 @@ def mixed_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into sequences of 2048 tokens."""
+    small_batches(spark)
     return packed_documents(docs)
 
 
@@ -75,7 +78,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder, each written before the next begins."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES[:-1]:
         docs = settled(stage(spark, docs, sf_dir), name)
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.scratch import new_folder
+from tally.sources import read_table
+
+#: Whole texts sent to a Python worker at a time; Spark's defaults suit short rows.
+_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send whole texts to Python in batches that take little memory."""
+    for name, value in _BATCH.items():
+        spark.conf.set(name, value)
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents table, to be sent to Python in small batches."""
+    small_batches(spark)
+    return read_table(spark, folder, "documents")
 
 
 def settled(df: DataFrame, label: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.common import read_documents
 from tally.llm.language import identify_languages, learn_profiles
 from tally.llm.mixing import mix_domains
 from tally.llm.neighbours import nearest_neighbours
@@ -32,7 +33,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     ``held_out`` marks the third from which nothing is learned, so that
     accuracy can be measured on it.
     """
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     profiles = learn_profiles(docs.filter(~held_out))
     return identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -40,7 +41,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds secrets, and how many of each kind."""
-    found = find_secrets(read_table(spark, folder, "documents"))
+    found = find_secrets(read_documents(spark, folder))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -59,7 +60,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """The tokens of every document, and whether they exceed a context of 512."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return docs.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -69,7 +70,7 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes."""
-    shards = shard_documents(read_table(spark, folder, "documents"), shards=16)
+    shards = shard_documents(read_documents(spark, folder), shards=16)
     return shards.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
@@ -84,12 +85,12 @@ def packed_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFram
 
 def document_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return packed_documents(read_table(spark, folder, "documents"), tokenizers)
+    return packed_documents(read_documents(spark, folder), tokenizers)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id among its near-duplicates."""
-    found = near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, radius=3)
+    found = near_duplicates(read_documents(spark, folder), shingle_words=3, radius=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -107,5 +108,5 @@ def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that good, plain and toxic text reach their target shares."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return mix_domains(docs, labelled_domains(spark, folder), DOMAIN_TARGETS, keep=["good"])

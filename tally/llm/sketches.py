@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REMEMBERED = 1_000_000
+_REMEMBERED = 300_000
 _AT_ONCE = 1 << 20
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 

@@ -28,7 +28,7 @@ _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 #: Words remembered by a task; beyond, it starts afresh. Longer words are merged each time.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 300_000
 _LONGEST = 64
 
 
