@@ -57,7 +57,7 @@ _TESTS = {
     StringContains: lambda value, f: value is not None and f.value in value,
 }
 #: Files are read together up to this size; a larger one is a partition of its own.
-_PARTITION_BYTES = 128 << 20
+_PARTITION_BYTES = 32 << 20
 
 
 def _hex_digest(value: str | None) -> str | None:
