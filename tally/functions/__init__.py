@@ -3,7 +3,7 @@
 from tally.functions.json import (
     CORRUPT_RECORD,
     is_blank,
-    json_record,
+    json_objects,
     json_string_field,
     with_corrupt_field,
 )
@@ -21,7 +21,7 @@ from tally.functions.text import (
     substring_flag,
     substring_position,
 )
-from tally.functions.udfs import pandas_plus_one, plus_one, python_column
+from tally.functions.udfs import arrow_plus_one, plus_one, python_column
 
 __all__ = [
     "CORRUPT_RECORD",
@@ -32,10 +32,10 @@ __all__ = [
     "WHITESPACE",
     "bucket_id",
     "is_blank",
-    "json_record",
+    "json_objects",
     "json_string_field",
     "lower_all",
-    "pandas_plus_one",
+    "arrow_plus_one",
     "plus_one",
     "python_column",
     "split_on",

@@ -1,19 +1,16 @@
-"""JSON parsing expressions.
-
-Records are parsed with ``from_json`` in PERMISSIVE mode.  Passing parser
-options keeps Catalyst from pruning the parsed schema to the fields a query
-happens to read, so a value of the wrong type flags its line whether or not
-that field is selected later.
-"""
+"""Strict JSON parsing: one object per text, every field of its declared type."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 CORRUPT_RECORD = "_corrupt_record"
 
+# What Spark's reader accepts beyond the JSON standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Characters a JSON parser skips between tokens; a line of only these is blank.
 _JSON_BLANK = r"^[ \t\r\n]*$"
 
@@ -30,16 +27,28 @@ def is_blank(c: Column) -> Column:
     return c.rlike(_JSON_BLANK)
 
 
-def json_record(value: Column, schema: StructType, corrupt: str = CORRUPT_RECORD) -> Column:
-    """Parse ``value`` into a struct of ``schema`` plus the corrupt-record field.
+def json_objects(df: DataFrame, value: str, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the JSON object in ``value``: the ``keep`` columns, ``_line`` (the text) and ``_record``.
 
-    A line that is not a JSON object, or whose field holds a value that does
-    not fit the declared type (a string in a DOUBLE field, a fraction in a
-    BIGINT field), gets its text in the corrupt-record field.
+    ``_record`` is NULL unless the text is exactly one JSON object whose
+    fields hold values of their declared types.  The text is parsed as the
+    only element of a list with a field after it, since Spark's parser
+    ignores whatever follows the first value.  The generator keeps later
+    filters from parsing it a second time.
     """
-    full = with_corrupt_field(schema, corrupt)
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}
-    return F.from_json(value, full, options)
+    wrapped = F.concat(F.lit('{"_items":['), F.col(value), F.lit('],"_end":true}'))
+    outer = StructType(
+        [
+            StructField("_items", ArrayType(schema)),
+            StructField("_end", BooleanType()),
+            StructField("_malformed", StringType()),
+        ]
+    )
+    parsed = F.from_json(wrapped, outer, {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"})
+    sound = F.col("_malformed").isNull() & F.col("_end") & (F.size("_items") == 1)
+    return df.select(*keep, F.col(value).alias("_line"), F.inline(F.array(parsed))).select(
+        *keep, "_line", F.when(sound, F.get("_items", F.lit(0))).alias("_record")
+    )
 
 
 def json_string_field(v: Column) -> Column:

@@ -6,7 +6,8 @@ Python workers by value and the workers need not import this package.
 
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +25,17 @@ def plus_one() -> Callable[[Column], Column]:
     return F.udf(add_one, DoubleType(), useArrow=False)
 
 
-def pandas_plus_one() -> Callable[[Column], Column]:
-    """A vectorized (pandas) UDF returning ``v + 1.0`` for a whole batch.
+def arrow_plus_one() -> Callable[[Column], Column]:
+    """A vectorized UDF returning ``v + 1.0`` for a whole Arrow batch.
 
-    The output has the batch's length and each value depends only on its own
-    row, so the result does not depend on how rows are cut into batches.
-    A pandas float Series holds NULL as NaN, so a NaN input comes back NULL.
+    Each value depends only on its own row, so the result does not depend on
+    how rows are cut into batches.  NULL stays NULL and NaN stays NaN.
     """
-    def add_one(v: pd.Series) -> pd.Series:
-        return v.astype("float64") + 1.0
 
-    return F.pandas_udf(add_one, DoubleType())
+    def add_one(v: pa.Array) -> pa.Array:
+        return pc.add(v.cast(pa.float64()), 1.0)
+
+    return F.arrow_udf(add_one, DoubleType())
 
 
 def python_column(

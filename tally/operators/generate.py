@@ -15,12 +15,12 @@ def with_random(df: DataFrame, name: str = "r", seed: int = 0, partitions: int |
     partition index, so values repeat when the rows arrive in the same
     partitions in the same order.  Without ``partitions`` the input keeps its
     own partitioning (a file scan splits the same files the same way every
-    time) and nothing moves.  With ``partitions`` the rows are first spread
-    round-robin over that many partitions and sorted within each, because rows
-    arrive from a shuffle in no fixed order.
+    time) and nothing moves.  With ``partitions`` a row's content decides its
+    partition and its place in it, so the values do not depend on the files.
     """
     if partitions:
-        df = df.repartition(int(partitions)).sortWithinPartitions(*[F.col(f"`{c}`") for c in df.columns])
+        columns = [F.col(f"`{c}`") for c in df.columns]
+        df = df.repartition(int(partitions), *columns).sortWithinPartitions(*columns)
     return df.withColumn(name, F.rand(seed))
 
 

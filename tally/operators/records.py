@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from tally.functions.json import CORRUPT_RECORD, is_blank, json_record, with_corrupt_field
+from tally.functions.json import CORRUPT_RECORD, is_blank, json_objects, with_corrupt_field
 
 
 def parse_json_lines(
@@ -16,6 +18,7 @@ def parse_json_lines(
     keep: tuple[str, ...] = (),
     corrupt: str = CORRUPT_RECORD,
     strict_text: bool = True,
+    any_type: Collection[str] = (),
 ) -> DataFrame:
     """One record per non-blank line of ``lines`` under ``schema``.
 
@@ -26,27 +29,23 @@ def parse_json_lines(
     With ``strict_text`` a text field must hold a JSON string (text fields are
     parsed as VARIANT to see their type, in the same single parse); without
     it a text field takes any JSON value as its JSON text, as Spark's JSON
-    reader does.  Columns follow ``schema``; the corrupt-record column is
+    reader does, and so do the text fields named in ``any_type``.  Columns follow ``schema``; the corrupt-record column is
     appended when the schema lacks it.  Works on batch and streaming
     DataFrames alike.
     """
     full = with_corrupt_field(schema, corrupt)
-    text = [f.name for f in full.fields if strict_text and f.name != corrupt and isinstance(f.dataType, StringType)]
-    parse = StructType([StructField(f.name, VariantType() if f.name in text else f.dataType) for f in full.fields])
-    parsed = lines.where(~is_blank(F.col(value))).select(
-        *keep, F.col(value).alias("_line"), json_record(F.col(value), parse, corrupt).alias("_record")
-    )
+    fields = [f for f in full.fields if f.name != corrupt]
+    text = [f.name for f in fields if strict_text and f.name not in any_type and isinstance(f.dataType, StringType)]
+    parse = StructType([StructField(f.name, VariantType() if f.name in text else f.dataType) for f in fields])
+    parsed = json_objects(lines.where(~is_blank(F.col(value))), value, parse, keep)
     field = F.col("_record").getField
-    wrong_text = F.lit(False)
+    bad = F.col("_record").isNull()
     for name in text:
-        kind = F.schema_of_variant(field(name))
-        wrong_text = wrong_text | (field(name).isNotNull() & ~kind.isin("STRING", "VOID"))
-    bad_text = F.coalesce(wrong_text, F.lit(False))
-    bad = field(corrupt).isNotNull() | bad_text
+        bad = bad | F.coalesce(~F.schema_of_variant(field(name)).isin("STRING", "VOID"), F.lit(False))
     columns = []
     for f in full.fields:
         if f.name == corrupt:
-            columns.append(F.when(bad_text & field(corrupt).isNull(), F.col("_line")).otherwise(field(corrupt)).alias(corrupt))
+            columns.append(F.when(bad, F.col("_line")).alias(corrupt))
         elif f.name in text:
             columns.append(F.when(~bad, F.variant_get(field(f.name), "$", "string")).alias(f.name))
         else:
@@ -54,6 +53,17 @@ def parse_json_lines(
     return parsed.select(*keep, *columns)
 
 
+def mixed_fields(lines: DataFrame, schema: StructType, value: str = "value") -> list[str]:
+    """The text fields of ``schema`` that hold something else than a JSON string in some line."""
+    text = [f.name for f in schema.fields if isinstance(f.dataType, StringType) and f.name != CORRUPT_RECORD]
+    if not text:
+        return []
+    parsed = json_objects(lines, value, StructType([StructField(name, VariantType()) for name in text]))
+    kinds = [F.schema_of_variant(F.col("_record").getField(name)) for name in text]
+    found = parsed.agg(*(F.bool_or(~kind.isin("STRING", "VOID")).alias(f"m{i}") for i, kind in enumerate(kinds))).first()
+    return [name for name, mixed in zip(text, found) if mixed]
+
+
 def corruption_counts(records: DataFrame, label: str = "gt", corrupt: str = CORRUPT_RECORD) -> DataFrame:
     """Records per (``is_corrupt``, label); corrupt records count under a NULL label."""
     return records.groupBy(

@@ -11,7 +11,7 @@ from tally.functions.text import WHITESPACE, split_on
 
 # Word lists up to this many entries are inlined in the plan as a literal set,
 # evaluated inside the scan's generated code.  Longer lists are joined.
-INLINE_LIST_LIMIT = 20_000
+INLINE_LIST_LIMIT = 2_000
 
 
 def tokens(
@@ -75,7 +75,8 @@ def word_counts(
     word, so a frequent word is combined map-side rather than sent row by row.
     Stop words, when given, are dropped: a short list as a filter on the
     tokens before counting, a long one by an anti join on the counted words,
-    so that the join sees each word once however frequent it is.
+    so that the join sees each word once however frequent it is.  A stream
+    joins its tokens instead, as its counts change with every trigger.
     """
     t = tokens(df, column, pattern, word)
     if stopwords is None:
@@ -84,7 +85,7 @@ def word_counts(
     if isinstance(lowered, list):
         return without_stopwords(t, lowered, word).groupBy(word).agg(F.count(F.lit(1)).alias(count))
     if df.isStreaming:
-        raise ValueError(f"a stream needs a stop list of at most {INLINE_LIST_LIMIT} words")
+        return without_stopwords(t, lowered, word).groupBy(word).agg(F.count(F.lit(1)).alias(count))
     counts = t.groupBy(word).agg(F.count(F.lit(1)).alias(count))
     return counts.join(lowered, F.lower(F.col(word)) == F.col("_w"), "left_anti")
 
@@ -138,4 +139,4 @@ def mentions_any(text: Column, keywords: Iterable[str], pattern: str) -> Column:
     wanted = sorted({k.lower() for k in keywords})
     if not wanted:
         return F.lit(False)
-    return F.arrays_overlap(lower_all(split_on(text, pattern)), F.array(*[F.lit(w) for w in wanted]))
+    return F.exists(lower_all(split_on(text, pattern)), lambda token: token.isin(wanted))

@@ -23,11 +23,12 @@ def retail_csv(spark: SparkSession, folder: str) -> DataFrame:
 def glass_flag_counts(spark: SparkSession, folder: str, needle: str = NEEDLE, partitions: int = 2) -> DataFrame:
     """Invoice lines by whether the description contains ``needle`` (true, false or NULL).
 
-    The lines are spread round-robin over ``partitions`` partitions before
-    counting, so the count runs in that many tasks whatever the file sizes.
+    The flags alone are spread round-robin over ``partitions`` partitions
+    before counting, so the count runs in that many tasks whatever the file
+    sizes.
     """
-    lines = retail_csv(spark, folder).repartition(partitions)
-    return count_by_flag(lines, substring_flag(F.col("Description"), needle), "is_glass")
+    flags = retail_csv(spark, folder).select(substring_flag(F.col("Description"), needle).alias("is_glass"))
+    return count_by_flag(flags.repartition(partitions), F.col("is_glass"), "is_glass")
 
 
 def routes_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tally.operators.order import with_position
+from tally.operators.records import mixed_fields
 from tally.operators.words import weigh_terms
 from tally.operators.summaries import averages, count_by
 from tally.scratch import new_folder, scratch_root
-from tally.sources.files import sample_schema
+from tally.sources.files import inferred_schema, read_lines, sample_file
 from tally.sources.schemas import SENSOR_RECORD
 from tally.streaming import jobs
 from tally.streaming.live import SMALL_STATE_PARTITIONS, LiveTable, publish_snapshots
@@ -36,6 +38,13 @@ def _folders(spark: SparkSession, checkpoint: str | None, label: str) -> tuple[s
     return ckpt, f"{ckpt.rstrip('/')}-tables/{label}"
 
 
+def _appended(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The records that a stream has appended to ``sink``; none if it has not begun."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(sink)
+    begun = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return spark.read.schema(schema).parquet(sink) if begun else spark.createDataFrame([], schema)
+
+
 def activity_label_counts(
     spark: SparkSession, folder: str, checkpoint: str | None = None, name: str = "activity_counts"
 ) -> DataFrame:
@@ -134,8 +143,12 @@ def raw_activity_label_counts(
     imposed on every file; lines that are malformed or hold a value of the
     wrong type count under a NULL label.
     """
-    schema = sample_schema(spark, folder)
-    table = jobs.raw_label_counts_live(spark, folder, schema, *_folders(spark, checkpoint, name), name).drain(TIMEOUT)
+    sample = sample_file(spark, folder)
+    schema = inferred_schema(spark, sample)
+    mixed = mixed_fields(read_lines(spark, sample), schema)
+    table = jobs.raw_label_counts_live(
+        spark, folder, schema, *_folders(spark, checkpoint, name), name, any_type=mixed
+    ).drain(TIMEOUT)
     return table.current(spark)
 
 
@@ -143,31 +156,32 @@ def streamed_sensor_records(
     spark: SparkSession, folder: str, sink: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Append every record of the raw sensor files to ``sink``, file by file, and read it back."""
-    sink = sink or new_folder(spark, "sensor-records")
-    jobs.append_sensor_records(spark, folder, sink, _ckpt(spark, checkpoint, "sensor-records"), SENSOR_RECORD)
-    return spark.read.parquet(sink)
+    checkpoint, own = _folders(spark, checkpoint, "sensor-records")
+    jobs.append_sensor_records(spark, folder, sink or own, checkpoint, SENSOR_RECORD)
+    return _appended(spark, sink or own, SENSOR_RECORD)
 
 
 def line_totals(spark: SparkSession, folder: str, checkpoint: str | None = None, name: str = "line_totals") -> DataFrame:
     """Running number of lines and characters over text files arriving in ``folder``."""
     table = jobs.line_totals_live(spark, folder, *_folders(spark, checkpoint, name), name).drain(TIMEOUT)
-    return table.current(spark)
+    totals = table.current(spark)
+    return spark.createDataFrame([(0, 0)], totals.schema) if totals.isEmpty() else totals
 
 
 def frequent_line_words(
     spark: SparkSession, folder: str, checkpoint: str | None = None, path: str | None = None, name: str = "all_words"
 ) -> DataFrame:
     """Words of the line stream seen at least 20 times, most frequent first, with ``position``."""
-    path = path or new_folder(spark, name)
-    table = jobs.frequent_words_live(spark, folder, _ckpt(spark, checkpoint, name), path, name).drain(TIMEOUT)
+    checkpoint, own = _folders(spark, checkpoint, name)
+    table = jobs.frequent_words_live(spark, folder, checkpoint, path or own, name).drain(TIMEOUT)
     return with_position(table.current(spark), [F.col("n").desc(), F.col("word").asc()], stable=True)
 
 
 def ingested_posts(spark: SparkSession, folder: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Append the posts of the feed files to ``sink``, each message once, and read them back."""
-    sink = sink or new_folder(spark, "posts")
-    jobs.ingest_posts(spark, folder, sink, _ckpt(spark, checkpoint, "posts"))
-    return spark.read.parquet(sink)
+    checkpoint, own = _folders(spark, checkpoint, "posts")
+    jobs.ingest_posts(spark, folder, sink or own, checkpoint)
+    return _appended(spark, sink or own, StructType.fromDDL("msg_id BIGINT, text STRING, screen_name STRING"))
 
 
 def _feed_terms(
@@ -179,9 +193,9 @@ def _feed_terms(
     path: str | None,
     name: str,
 ) -> LiveTable:
-    path = path or new_folder(spark, name)
+    checkpoint, own = _folders(spark, checkpoint, name)
     return jobs.feed_top_terms_live(
-        spark, folder, keywords, stopwords, _ckpt(spark, checkpoint, name), path, name
+        spark, folder, keywords, stopwords, checkpoint, path or own, name
     ).drain(TIMEOUT)
 
 
@@ -220,15 +234,13 @@ def hourly_activity(
     checkpoint: str | None = None,
     path: str | None = None,
     name: str = "activity_windows",
-    lateness: str = "14 days",
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Readings per activity label and hour of creation, late readings within ``lateness`` included.
+    """Readings per activity label and hour of creation, however late they arrive unless ``lateness`` is given.
 
     Readings without a creation time have no hour and are left out.
     """
-    path = path or new_folder(spark, name)
+    checkpoint, own = _folders(spark, checkpoint, name)
     stream = jobs.sensor_stream(spark, folder)
-    table = jobs.windowed_label_counts_live(
-        stream, _ckpt(spark, checkpoint, name), path, name, lateness=lateness
-    ).drain(TIMEOUT)
+    table = jobs.windowed_label_counts_live(stream, checkpoint, path or own, name, lateness=lateness).drain(TIMEOUT)
     return jobs.latest_window_counts(table.snapshots(spark))

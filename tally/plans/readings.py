@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.numeric import bucket_id
-from tally.functions.udfs import pandas_plus_one, plus_one
+from tally.functions.udfs import arrow_plus_one, plus_one
 from tally.operators.columns import drop_ignoring_case
 from tally.operators.generate import with_random
 from tally.operators.order import sort_by_count
@@ -21,6 +21,7 @@ from tally.sources.tables import read_table
 X_THRESHOLD = 10.0
 BUCKET_WIDTH = 100_000
 RANDOM_SEED = 42
+RANDOM_PARTITIONS = 32
 PREVIEW_ROWS = 20
 
 
@@ -91,7 +92,7 @@ def x_plus_one_by_row(spark: SparkSession, folder: str) -> DataFrame:
 def x_plus_one_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """``v2 = x + 1`` computed by a pandas function called once per Arrow batch."""
     df = readings(spark, folder).select("Device", "Index", "x")
-    return df.withColumn("v2", pandas_plus_one()(F.col("x")))
+    return df.withColumn("v2", arrow_plus_one()(F.col("x")))
 
 
 X_PLUS_ONE_SQL = 'SELECT Device, "Index", x, x + 1 AS v2 FROM readings'
@@ -181,10 +182,10 @@ def index_buckets(spark: SparkSession, folder: str, width: int = BUCKET_WIDTH) -
 INDEX_BUCKETS_SQL = 'SELECT Device, "Index", CAST(trunc("Index" / 100000.0) AS INTEGER) AS bucket FROM readings'
 
 
-def with_uniform(spark: SparkSession, folder: str, seed: int = RANDOM_SEED, partitions: int | None = None) -> DataFrame:
+def with_uniform(spark: SparkSession, folder: str, seed: int = RANDOM_SEED, partitions: int | None = RANDOM_PARTITIONS) -> DataFrame:
     """Device, Index and ``r`` uniform in [0, 1), repeatable for the seed and partitioning.
 
-    By default the rows keep the partitions of the table scan; pass
-    ``partitions`` to fix the partition count independently of the files.
+    A fixed partition count makes the values independent of how the files are
+    split; with None the rows keep the partitions of the table scan.
     """
     return with_random(readings(spark, folder).select("Device", "Index"), "r", seed, partitions)

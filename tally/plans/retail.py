@@ -45,18 +45,18 @@ def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = read_table(spark, folder, "retail_lines")
     quantity = F.col("Quantity").try_cast("bigint")
-    price = F.col("UnitPrice").try_cast("decimal(12,3)")
+    price = F.col("UnitPrice").try_cast("decimal(17,8)")
     return lines.groupBy("InvoiceNo").agg(
         F.col("InvoiceNo").startswith("C").alias("is_cancellation"),
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(quantity).alias("quantity"),
-        F.sum(quantity.cast("decimal(20,0)") * price).cast("decimal(38,3)").alias("amount"),
+        F.sum(quantity.cast("decimal(20,0)") * price).cast("decimal(38,8)").alias("amount"),
     ).select("InvoiceNo", "is_cancellation", "n_lines", "quantity", "amount")
 
 
 INVOICE_TOTALS_SQL = """
 SELECT InvoiceNo, starts_with(InvoiceNo, 'C') AS is_cancellation, count(*) AS n_lines,
        CAST(sum(TRY_CAST(Quantity AS BIGINT)) AS BIGINT) AS quantity,
-       CAST(sum(TRY_CAST(Quantity AS BIGINT) * TRY_CAST(UnitPrice AS DECIMAL(12,3))) AS DECIMAL(38,3)) AS amount
+       CAST(sum(TRY_CAST(Quantity AS BIGINT) * TRY_CAST(UnitPrice AS DECIMAL(17,8))) AS DECIMAL(38,8)) AS amount
 FROM retail_lines GROUP BY InvoiceNo
 """

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tally.functions.json import is_blank, json_record
+from tally.functions.json import is_blank
 from tally.operators.records import corrupt_by_file, corruption_counts, parse_json_lines
-from tally.sources.files import folder_files, read_json, read_lines, read_lines_located, sample_schema
+from tally.sources.files import folder_files, inferred_schema, read_json, read_lines, read_lines_located, sample_schema
 from tally.sources.schemas import SENSOR_FIELDS
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def schema_preview(spark: SparkSession, folder: str, rows: int = PREVIEW_ROWS) -
     non-blank lines, the first ``rows`` of those lines in file then line order
     are found by a top-k over (file, position), and only they are parsed.
     """
-    schema = read_json(spark, folder).schema
+    schema = inferred_schema(spark, folder)
     log.info("inferred schema of %s:\n%s", folder, schema.treeString())
     files = folder_files(spark, folder)
     take = 1
@@ -51,8 +51,8 @@ def schema_preview(spark: SparkSession, folder: str, rows: int = PREVIEW_ROWS) -
             break
         take *= 2
     first = lines.orderBy("file_path", "line_key").limit(rows)
-    parsed = first.select("file_path", "line_key", json_record(F.col("value"), schema).alias("_r"))
-    return parsed.orderBy("file_path", "line_key").select([F.col("_r").getField(f).alias(f) for f in schema.fieldNames()])
+    parsed = parse_json_lines(first, schema, keep=("file_path", "line_key"), strict_text=False)
+    return parsed.orderBy("file_path", "line_key").select(schema.fieldNames())
 
 
 def corruption_by_label(spark: SparkSession, folder: str, schema: StructType = SENSOR_FIELDS) -> DataFrame:
@@ -62,10 +62,16 @@ def corruption_by_label(spark: SparkSession, folder: str, schema: StructType = S
 
 
 def corrupt_lines_by_file(spark: SparkSession, folder: str, schema: StructType = SENSOR_FIELDS) -> DataFrame:
-    """Per file: non-blank lines and how many of them fail to parse under ``schema``."""
-    lines = read_lines_located(spark, folder)
-    records = parse_json_lines(lines, schema, keep=("file_name",))
-    return corrupt_by_file(records, "file_name")
+    """Per file: non-blank lines and how many of them fail to parse under ``schema``.
+
+    Files are named by their path below ``folder``.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/")
+    decoded = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "").substr(F.lit(len(root) + 2), F.length(decoded))
+    lines = read_lines_located(spark, folder).withColumn("file_name", below)
+    return corrupt_by_file(parse_json_lines(lines, schema, keep=("file_name",)), "file_name")
 
 
 def _fields_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -80,7 +86,7 @@ def sample_schema_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def fields_lost_by_sampling(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level fields of the whole folder's schema that the first file's schema lacks."""
-    full = read_json(spark, folder).schema
+    full = inferred_schema(spark, folder)
     sample = set(sample_schema(spark, folder).fieldNames())
     lost = [(name,) for name in full.fieldNames() if name not in sample]
     return spark.createDataFrame(lost, "field STRING")

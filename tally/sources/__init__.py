@@ -3,6 +3,7 @@
 from tally.sources.files import (
     folder_files,
     read_csv,
+    inferred_schema,
     read_json,
     read_lines,
     read_lines_located,
@@ -18,6 +19,7 @@ __all__ = [
     "json_line_stream",
     "line_stream",
     "read_csv",
+    "inferred_schema",
     "read_json",
     "read_lines",
     "read_lines_located",

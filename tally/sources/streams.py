@@ -7,10 +7,16 @@ checkpoint, so a restarted query neither loses nor re-reads a file.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Spark skips files that are this much older than the newest one it has seen; none may be.
+_ANY_AGE = "36500d"
+
+
 def line_stream(
     spark: SparkSession, path: str, files_per_trigger: int | None = 1, bytes_per_trigger: int | None = None
 ) -> DataFrame:
@@ -19,7 +25,7 @@ def line_stream(
     ``files_per_trigger`` or ``bytes_per_trigger`` (a number of bytes) bound
     the size of each micro-batch; the byte bound adapts to file sizes.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", _ANY_AGE)
     if bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", int(bytes_per_trigger))
     elif files_per_trigger:
@@ -35,23 +41,24 @@ def file_stream(
     files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Unbounded stream of records from files of format ``fmt`` under a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", _ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.format(fmt).load(path)
 
 
 def json_line_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1, strict_text: bool = True
+    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1, any_type: Collection[str] = ()
 ) -> DataFrame:
     """Stream of JSON records parsed from text lines, malformed lines kept.
 
     Lines are read as text and parsed with the full schema, so a wrong-typed
     field marks its line corrupt even when a query reads only other fields.
+    Text fields in ``any_type`` take any JSON value.
     """
     from tally.operators.records import parse_json_lines
 
-    return parse_json_lines(line_stream(spark, path, files_per_trigger), schema, strict_text=strict_text)
+    return parse_json_lines(line_stream(spark, path, files_per_trigger), schema, any_type=any_type)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -4,22 +4,20 @@ from tally.streaming.live import (
     LiveTable,
     append_to_files,
     drain,
-    latest_snapshot,
+    newest_snapshot,
     publish_console,
     publish_memory,
     publish_snapshots,
     publish_top_k,
-    snapshot_ids,
 )
 
 __all__ = [
     "LiveTable",
     "append_to_files",
     "drain",
-    "latest_snapshot",
+    "newest_snapshot",
     "publish_console",
     "publish_memory",
     "publish_snapshots",
     "publish_top_k",
-    "snapshot_ids",
 ]

@@ -8,7 +8,7 @@ again, and the running aggregates continue from their saved state.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,6 @@ from tally.streaming.live import (
     SMALL_STATE_PARTITIONS,
     LiveTable,
     append_to_files,
-    backlog_partitions,
     drain,
     publish_snapshots,
     publish_top_k,
@@ -80,16 +79,16 @@ def raw_label_counts_live(
     checkpoint: str,
     path: str,
     name: str = "activity_counts",
+    any_type: Collection[str] = (),
     trigger: str | None = None,
 ) -> LiveTable:
     """Label counts over raw JSON Lines parsed under ``schema``; corrupt lines count under NULL.
 
     The schema is typically sampled from one file, where a field that mixes
-    numbers and text becomes text; such a field takes any JSON value, as in
-    Spark's reader, so only non-objects and wrong-typed numeric fields are
-    corrupt.
+    numbers and text becomes text; name such fields in ``any_type`` to accept
+    any JSON value in them.
     """
-    records = json_line_stream(spark, folder, schema, strict_text=False)
+    records = json_line_stream(spark, folder, schema, any_type=any_type)
     return label_counts_live(records, checkpoint, path, name, trigger=trigger)
 
 
@@ -131,19 +130,21 @@ def frequent_words_live(
     trigger: str | None = None,
     files_per_trigger: int | None = None,
     bytes_per_trigger: int | None = LINE_BYTES_PER_TRIGGER,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Running counts of the words of a line stream, published once a word reaches ``min_count``.
 
     The threshold filters what is published, not the state: a word appears
     with its full count as soon as it reaches the threshold.  The vocabulary
     grows with the data, so snapshots go to parquet rather than to memory,
-    the state lives in RocksDB, and the state width is sized from the files
-    waiting when the query first starts.
+    the state lives in RocksDB, and it is as wide as ``state_partitions`` or
+    else the session's shuffles when the query first starts.
     """
     lines = line_stream(spark, folder, files_per_trigger, None if files_per_trigger else bytes_per_trigger)
     counts = at_least(word_counts(lines, "value", pattern), min_count)
-    width = backlog_partitions(spark, folder)
-    return publish_snapshots(counts, name, checkpoint, path, trigger=trigger, state_partitions=width, rocksdb=True)
+    return publish_snapshots(
+        counts, name, checkpoint, path, trigger=trigger, state_partitions=state_partitions, rocksdb=True
+    )
 
 
 def feed_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -151,9 +152,11 @@ def feed_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
     return file_stream(spark, folder, FEED_FIELDS, fmt="parquet", files_per_trigger=files_per_trigger)
 
 
-def ingest_posts(spark: SparkSession, folder: str, sink: str, checkpoint: str) -> StreamingQuery:
+def ingest_posts(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_trigger: int = 1
+) -> StreamingQuery:
     """Append the text and author of every well-formed message to ``sink``, each exactly once."""
-    posts = extract_posts(feed_stream(spark, folder), keep=("msg_id",))
+    posts = extract_posts(feed_stream(spark, folder, files_per_trigger), keep=("msg_id",))
     return drain(append_to_files(posts, sink, checkpoint))
 
 
@@ -169,6 +172,8 @@ def feed_top_terms_live(
     min_count: int = 20,
     min_terms: int = 3,
     trigger: str | None = None,
+    files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> LiveTable:
     """Top terms of the posts that mention a keyword, refreshed after every trigger.
 
@@ -180,7 +185,7 @@ def feed_top_terms_live(
     table adds the weights and is empty while fewer than ``min_terms`` words
     qualify.
     """
-    posts = mentioning(extract_posts(feed_stream(spark, folder), keep=("msg_id",)), keywords)
+    posts = mentioning(extract_posts(feed_stream(spark, folder, files_per_trigger), keep=("msg_id",)), keywords)
     counts = at_least(word_counts(posts, "text", POST_BREAK, stopwords=stopwords), min_count)
     return publish_top_k(
         counts,
@@ -190,7 +195,7 @@ def feed_top_terms_live(
         k,
         finish=lambda top: weigh_terms(top, min_terms),
         trigger=trigger,
-        state_partitions=backlog_partitions(spark, folder),
+        state_partitions=state_partitions,
         rocksdb=True,
     )
 
@@ -222,21 +227,23 @@ def windowed_label_counts_live(
     path: str,
     name: str = "activity_windows",
     window: str = "1 hour",
-    lateness: str = "14 days",
+    lateness: str | None = None,
     label: str = "gt",
     trigger: str | None = None,
 ) -> LiveTable:
-    """Readings per label and event-time window, with late readings up to ``lateness``.
+    """Readings per label and event-time window, late readings included.
 
-    The event time is the creation time.  A reading created more than
-    ``lateness`` before the newest reading seen so far is dropped, and the
-    state of windows older than that is evicted, so the state stays bounded
-    however long the stream runs.  Each trigger writes the windows whose
+    The event time is the creation time.  Every reading counts, and the state
+    keeps one number per window and label.  With ``lateness``, windows that
+    much older than the newest reading are dropped from the state, and so are
+    readings that arrive for them afterwards.  Each trigger writes the windows whose
     counts changed (update mode) as a snapshot; the latest row per window and
     label is its current count (see ``latest_window_counts``).
     """
-    events = readings.withColumn("_created", created_at()).withWatermark("_created", lateness)
-    counts = events.groupBy(F.window("_created", window).alias("window"), F.col(label)).agg(
+    events = readings.withColumn("_created", created_at())
+    if lateness:
+        events = events.withWatermark("_created", lateness)
+    counts = events.where(F.col("_created").isNotNull()).groupBy(F.window("_created", window).alias("window"), F.col(label)).agg(
         F.count(F.lit(1)).alias("n")
     )
     flat = counts.select(

@@ -20,7 +20,6 @@ resumes from the last committed trigger: no file is lost or read twice.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,10 +37,6 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 # key and map task.
 SMALL_STATE_PARTITIONS = 2
 
-# Input bytes per state partition when the width is sized from a backlog.
-BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
-
-
 @contextmanager
 def stream_settings(
     spark: SparkSession, state_partitions: int | None = None, rocksdb: bool = False
@@ -72,17 +68,6 @@ def stream_settings(
                 spark.conf.set(key, value)
 
 
-def backlog_partitions(spark: SparkSession, folder: str, per_partition: int = BYTES_PER_STATE_PARTITION) -> int:
-    """State partitions for a stream over ``folder``: one per ``per_partition`` bytes
-    already waiting there, at least 1 and at most the session's shuffle width."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = fs.getContentSummary(path).getLength() if fs.exists(path) else 0
-    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(width, math.ceil(size / per_partition)))
-
-
 def _trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` drains what is available and stops; otherwise a processing-time interval."""
     if trigger is None:
@@ -99,6 +84,7 @@ class LiveTable:
     path: str | None = None
     continuous: bool = False
     finish: Callable[[DataFrame], DataFrame] | None = None
+    schema: StructType | None = None
 
     def drain(self, timeout: float = 900.0) -> LiveTable:
         """Wait until the query has read everything available; a timeout is an error.
@@ -125,13 +111,17 @@ class LiveTable:
     def current(self, spark: SparkSession) -> DataFrame:
         """The result as of the last completed trigger, also (re)registered as the view ``name``.
 
-        A snapshot table survives a restart: a job resumed without new input
+        Empty while nothing has been read.  A snapshot table survives a restart: a job resumed without new input
         still shows its last result.  A memory table is empty after a restart
         until a trigger with new input has run.
         """
         if self.path is None:
             return spark.table(self.name)
-        table = latest_snapshot(spark, self.path)
+        newest = newest_snapshot(spark, self.path)
+        if newest is None:
+            table = spark.createDataFrame([], self.schema)
+        else:
+            table = spark.read.parquet(f"{self.path}/batch={newest}")
         if self.finish is not None:
             table = self.finish(table)
         table.createOrReplaceTempView(self.name)
@@ -141,6 +131,8 @@ class LiveTable:
         """Every trigger's stored result, with its trigger number in column ``batch``."""
         if self.path is None:
             raise ValueError("memory tables keep no history; publish with publish_snapshots")
+        if newest_snapshot(spark, self.path) is None:
+            return spark.createDataFrame([], self.schema).withColumn("batch", F.lit(None).cast("int"))
         return spark.read.parquet(self.path)
 
 
@@ -202,7 +194,7 @@ def publish_snapshots(
     )
     with stream_settings(spark, state_partitions, rocksdb):
         query = _trigger(writer, trigger).start()
-    return LiveTable(name, query, path, continuous=trigger is not None)
+    return LiveTable(name, query, path, continuous=trigger is not None, schema=df.schema)
 
 
 def publish_console(
@@ -250,10 +242,10 @@ def publish_top_k(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(key, count)
-        earlier = [i for i in snapshot_ids(spark, path) if i < batch_id]
-        if earlier:
-            previous = spark.read.parquet(f"{path}/batch={earlier[-1]}").select(key, count)
-            changed = previous.join(changed, key, "left_anti").unionByName(changed)
+        earlier = newest_snapshot(spark, path, before=batch_id)
+        if earlier is not None:
+            previous = spark.read.parquet(f"{path}/batch={earlier}").select(key, count)
+            changed = previous.unionByName(changed).groupBy(key).agg(F.max(count).alias(count))
         target = f"{path}/batch={batch_id}"
         changed.orderBy(*order).limit(int(k)).write.mode("overwrite").parquet(target)
         finish(spark.read.parquet(target)).createOrReplaceTempView(name)
@@ -266,7 +258,7 @@ def publish_top_k(
     )
     with stream_settings(spark, state_partitions, rocksdb):
         query = _trigger(writer, trigger).start()
-    return LiveTable(name, query, path, continuous=trigger is not None, finish=finish)
+    return LiveTable(name, query, path, continuous=trigger is not None, finish=finish, schema=df.select(key, count).schema)
 
 
 def append_to_files(
@@ -293,26 +285,19 @@ def drain(query: StreamingQuery, timeout: float = 900.0) -> StreamingQuery:
     return query
 
 
-def snapshot_ids(spark: SparkSession, path: str) -> list[int]:
-    """Trigger numbers of the complete snapshots under ``path`` (those with ``_SUCCESS``)."""
+def newest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The trigger number of the newest complete snapshot under ``path``, if any.
+
+    Looks from the newest folder back and stops at the first that is complete.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        folder = status.getPath()
-        name = folder.getName()
-        if status.isDirectory() and name.startswith("batch="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot under ``path``."""
-    ids = snapshot_ids(spark, path)
-    if not ids:
-        raise FileNotFoundError(f"no complete snapshot under {path}")
-    return spark.read.parquet(f"{path}/batch={ids[-1]}")
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    ids = sorted((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), reverse=True)
+    for i in ids:
+        if (before is None or i < before) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/batch={i}/_SUCCESS")):
+            return i
+    return None

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numeric import bucket_id
 from tally.functions.text import substring_position
-from tally.functions.udfs import pandas_plus_one, plus_one, python_column
+from tally.functions.udfs import arrow_plus_one, plus_one, python_column
 from tally.operators.generate import bucketed_uniform, with_random
 
 
@@ -42,7 +42,7 @@ def test_generated_buckets(spark):
     assert got == {i: 10_000 for i in range(5)}
 
 
-@pytest.mark.parametrize("factory", [plus_one, pandas_plus_one])
+@pytest.mark.parametrize("factory", [plus_one, arrow_plus_one])
 def test_udfs_add_one_and_pass_null(spark, factory):
     df = spark.createDataFrame([(1.5,), (None,), (-2.0,), (1e300,)], "x DOUBLE")
     got = df.select("x", factory()(F.col("x")).alias("v2"), (F.col("x") + 1).alias("native")).collect()
@@ -55,7 +55,7 @@ def test_pandas_udf_does_not_depend_on_batches(spark):
     results = []
     for size in (7, 1000):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(size))
-        results.append(sorted(r[0] for r in df.select(pandas_plus_one()(F.col("x"))).collect()))
+        results.append(sorted(r[0] for r in df.select(arrow_plus_one()(F.col("x"))).collect()))
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert results[0] == results[1]
 
@@ -89,7 +89,6 @@ def test_nan_in_udfs(spark):
 
     df = spark.createDataFrame([(float("nan"),), (None,)], "x DOUBLE")
     by_row = [r[0] for r in df.select(plus_one()(F.col("x"))).collect()]
-    by_batch = [r[0] for r in df.select(pandas_plus_one()(F.col("x"))).collect()]
+    by_batch = [r[0] for r in df.select(arrow_plus_one()(F.col("x"))).collect()]
     assert math.isnan(by_row[0]) and by_row[1] is None
-    # pandas holds NULL as NaN, so the vectorized function cannot keep them apart.
-    assert by_batch == [None, None]
+    assert math.isnan(by_batch[0]) and by_batch[1] is None

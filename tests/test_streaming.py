@@ -8,7 +8,7 @@ from tally.operators.summaries import count_by
 from tally.operators.words import at_least, word_counts
 from tally.plans import live
 from tally.streaming import jobs
-from tally.streaming.live import snapshot_ids
+from tally.streaming.live import newest_snapshot
 from tally.functions.text import SPACE
 from tests.helpers import norm
 
@@ -114,7 +114,7 @@ def test_word_snapshots_restart_and_threshold(spark, workdir):
     table = jobs.frequent_words_live(spark, data, ckpt, out, "t_words", min_count=3, files_per_trigger=1).drain(120)
     want = at_least(word_counts(spark.read.text(data), "value", SPACE), 3)
     assert dict(table.current(spark).collect()) == dict(want.collect()) == {"be": 4, "to": 3, "or": 3}
-    assert snapshot_ids(spark, out) == [0, 1, 2]
+    assert newest_snapshot(spark, out) == 2 and newest_snapshot(spark, out, before=2) == 1
 
 
 def test_appended_posts_are_written_once(spark, workdir):
@@ -209,7 +209,7 @@ def test_hourly_windows_drop_only_readings_later_than_the_watermark(spark, workd
 
 
 def test_state_width_is_set_per_job_and_the_session_restored(spark, workdir):
-    from tally.streaming.live import SMALL_STATE_PARTITIONS, backlog_partitions
+    from tally.streaming.live import SMALL_STATE_PARTITIONS
 
     data = os.path.join(workdir, "in")
     os.makedirs(data)
@@ -221,26 +221,26 @@ def test_state_width_is_set_per_job_and_the_session_restored(spark, workdir):
     state = table.query.lastProgress["stateOperators"][0]
     assert state["numShufflePartitions"] == SMALL_STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert backlog_partitions(spark, data) == 1
-    assert backlog_partitions(spark, data, per_partition=100) == int(before)
-    assert backlog_partitions(spark, os.path.join(workdir, "missing")) == 1
+    words = jobs.frequent_words_live(spark, data, os.path.join(workdir, "c2"), os.path.join(workdir, "o2"), "t_wide").drain(120)
+    assert words.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == int(before)
 
 
-def test_streams_refuse_word_lists_too_long_to_inline(spark, workdir, monkeypatch):
-    import pytest
-
+def test_streams_take_long_word_lists(spark, workdir, monkeypatch):
     import tally.operators.words as words
     from tally.operators.posts import mentioning
+    from tally.streaming.live import publish_memory
 
     data = os.path.join(workdir, "lines")
     os.makedirs(data)
-    stop = spark.createDataFrame([("a",), ("b",)], "word STRING")
+    write_lines(data, "a.txt", ["A b c", "c c d"], time.time() - 100)
+    listed = spark.createDataFrame([("a",), ("b",)], "word STRING")
     monkeypatch.setattr(words, "INLINE_LIST_LIMIT", 1)
     stream = spark.readStream.text(data)
-    with pytest.raises(ValueError):
-        word_counts(stream, stopwords=stop)
-    with pytest.raises(ValueError):
-        mentioning(stream.withColumnRenamed("value", "text"), stop, key="text")
+    publish_memory(word_counts(stream, pattern=SPACE, stopwords=listed), "t_long", os.path.join(workdir, "c1")).drain(120)
+    assert {tuple(r) for r in spark.table("t_long").collect()} == {("c", 3), ("d", 1)}
+    posts = mentioning(stream.withColumnRenamed("value", "text"), listed, key="text")
+    publish_memory(posts, "t_posts", os.path.join(workdir, "c2"), mode="append").drain(120)
+    assert [r["text"] for r in spark.table("t_posts").collect()] == ["A b c"]
 
 
 def test_top_k_merge_equals_a_full_ranking_after_every_trigger(spark, workdir):
@@ -303,5 +303,5 @@ def test_feed_stream_filters_before_its_state(spark, workdir):
     assert counts.isStreaming
     plan = counts._jdf.queryExecution().analyzed().toString()
     aggregate = plan.index("Aggregate")
-    assert plan.index("arrays_overlap", aggregate) > aggregate
+    assert plan.index("exists(", aggregate) > aggregate
     assert plan.index("NOT lower(word", aggregate) > aggregate
