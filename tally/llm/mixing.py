@@ -35,7 +35,8 @@ def domain_posteriors(
     by a hash of the id, and predicts all.  If only one domain is labelled,
     every document belongs to it; if none is, to all in equal parts.
     """
-    rows = docs.select(F.col(id).alias("id"), _words(text).alias("words"))
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    rows = texts.select("id", _words("text").alias("words"))
     known = (
         labelled.select(F.col(id).alias("id"), F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).alias("at"))
         .filter("id IS NOT NULL AND at > 0")
@@ -43,7 +44,7 @@ def domain_posteriors(
     )
     share = min(1.0, most_labelled / max(1, known.count()))
     known = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
-    examples = settled(rows.join(known, "id"), "examples")
+    examples = settled(texts.join(F.broadcast(known), "id").select("label", _words("text").alias("words")), "examples")
     seen = sorted(int(r["label"]) for r in examples.select("label").distinct().collect())
     tokens = F.size("words").cast("long").alias("tokens")
     if len(seen) < 2:
@@ -56,8 +57,8 @@ def domain_posteriors(
             LogisticRegression(family="multinomial", maxIter=40, regParam=1e-3),
         ]
     ).fit(examples)
-    found = vector_to_array("probability")
-    posterior = F.array(*(found[i] if i <= seen[-1] else F.lit(0.0) for i in range(len(domains))))
+    unseen = [0.0] * (len(domains) - 1 - seen[-1])
+    posterior = F.concat(vector_to_array("probability"), F.array(*map(F.lit, unseen)).cast("array<double>"))
     return model.transform(rows).select("id", tokens, posterior.alias("posterior"))
 
 
