@@ -63,10 +63,13 @@ def domain_posteriors(
 
 
 def _rates(steps: list[list[float]], least: Column, most: float) -> Column:
-    """Rates after ``steps`` of projected gradient descent from 1, each a gradient by domain."""
+    """Rates after ``steps`` of projected gradient descent from 1, each a gradient by domain.
+
+    They depend on the posterior rounded to hundredths, ``near``, alone.
+    """
 
     def moved(rate: Column, step: Column) -> Column:
-        along = sum((F.col("posterior")[k] * step[k] for k in range(len(steps[0]))), F.lit(0.0))
+        along = sum((F.col("near")[k] * step[k] for k in range(len(steps[0]))), F.lit(0.0))
         return F.least(F.lit(most), F.greatest(least, rate - along))
 
     if not steps:
@@ -91,8 +94,9 @@ def mix_domains(
     ``docs``.  Membership is soft: a classifier learned from ``labelled``
     (``id``, domain) spreads each document over the domains, and ``domain`` is
     the likeliest.  Rates from 0 to ``most`` minimize the squared relative
-    error of the domains' expected tokens, by projected gradient steps of
-    which each is one aggregate over all documents.  ``copies`` is the rate
+    error of the domains' expected tokens.  Documents with the same posterior
+    to the hundredth share a rate, so the projected gradient steps run over
+    their sums, a table that does not grow with the documents.  ``copies`` is the rate
     rounded up or down at random, repeatably for a ``seed``, so that it equals
     the rate on average.
 
@@ -106,13 +110,17 @@ def mix_domains(
         raise ValueError("targets need a positive sum and no negative share, and most must be at least 1")
     wanted = [targets[d] / sum(targets.values()) for d in domains]
     rows = settled(domain_posteriors(docs, labelled, domains, id, text), "posteriors")
+    rows = rows.withColumn("near", F.transform("posterior", lambda p: F.round(p, 2)))
     likeliest = F.array_position("posterior", F.array_max("posterior"))
     domain = F.element_at(F.array(*map(F.lit, domains)), likeliest.cast("int"))
-    least = F.when(domain.isin(*keep), 1.0).otherwise(0.0) if keep else F.lit(0.0)
+    rows = rows.withColumn("least", F.when(domain.isin(*keep), 1.0).otherwise(0.0) if keep else F.lit(0.0))
+    least = F.col("least")
+    masses = [F.sum(F.col("tokens") * F.col("posterior")[k]).alias(f"mass{k}") for k in range(len(domains))]
+    groups = settled(rows.groupBy("near", "least").agg(*masses), "posterior-groups")
 
     def mass(rate: Column) -> list[float]:
-        sums = (F.sum(F.col("tokens") * F.col("posterior")[k] * rate) for k in range(len(domains)))
-        return [x or 0.0 for x in rows.agg(*(s.alias(f"d{k}") for k, s in enumerate(sums))).first()]
+        sums = groups.agg(*(F.sum(F.col(f"mass{k}") * rate).alias(f"d{k}") for k in range(len(domains))))
+        return [x or 0.0 for x in sums.first()]
 
     present = mass(F.lit(1.0))
     total = max((m / w for d, m, w in zip(domains, present, wanted) if d in keep and w), default=sum(present))
