@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -31,9 +32,11 @@ PLACEHOLDER = re.compile(r"(?i)^(<.*>|\$?\{.*\}|%.*%|x+|\*+|\.+|(your|my|some|ch
 
 _OPERATOR = re.compile(r":=|=>|(?<![=!<>:])=(?![=~>])|:(?![:/=])")
 _NAME = re.compile(r"""([A-Za-z_][\w.-]*)(?:["'\]]|\[["'])*[ \t]*$""")
-_TERM = re.compile(r"""[ \t(]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`|([^\s"'`,;(){}\[\]+]+))""")
+_TERM = re.compile(r"""[ \t(]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`|([^\s"'`,;(){}\[\]+]{1,4096}+)(?![^\s"'`,;(){}\[\]+]))""")
 _PLUS = re.compile(r"[ \t)]*\+")
 _NAME_WINDOW = 200
+#: Characters and parts after which a joined literal takes no more, as text such as ``a = a + a`` doubles it.
+_LONGEST_JOINED = 8192
 
 
 class Span(NamedTuple):
@@ -68,20 +71,20 @@ def secrecy(name: str, value: str) -> float:
     return min(1.0, 0.1 * mixed + 0.3 * min(1.0, len(value) / 16) + 0.6 * min(1.0, _bits_per_character(value) / 3.5))
 
 
-def assignments(text: str) -> list[tuple[str, Literal]]:
+def assignments(text: str) -> Iterator[tuple[str, Literal]]:
     """The (name, literal) pairs of assignments, keyword arguments and key-value lines.
 
     A value may be quoted or bare, joined with ``+``, or the name of a
-    constant assigned further up, whose literal then stands for it.
+    constant assigned further up, whose literal then stands for it.  Bare
+    values have at most 4096 characters, and joining ends at about twice that.
     """
     known: dict[str, Literal] = {}
-    pairs = []
     for operator in _OPERATOR.finditer(text):
         name = _NAME.search(text, max(0, operator.start() - _NAME_WINDOW), operator.start())
         if not name:
             continue
         value, parts, at = "", [], operator.end()
-        while term := _TERM.match(text, at):
+        while len(value) + len(parts) < _LONGEST_JOINED and (term := _TERM.match(text, at)):
             quoted = next((i for i in (1, 2, 3) if term[i] is not None), 0)
             if quoted:
                 value += term[quoted]
@@ -101,8 +104,7 @@ def assignments(text: str) -> list[tuple[str, Literal]]:
         if parts:
             literal = Literal(value, tuple(parts))
             known[name[1]] = literal
-            pairs.append((name[1], literal))
-    return pairs
+            yield name[1], literal
 
 
 def secret_spans(text: str | None, threshold: float = 0.75) -> list[Span]:
