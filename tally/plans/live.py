@@ -184,6 +184,29 @@ def ingested_posts(spark: SparkSession, folder: str, sink: str | None = None, ch
     return _appended(spark, sink or own, StructType.fromDDL("msg_id BIGINT, text STRING, screen_name STRING"))
 
 
+def unique_posts(spark: SparkSession, folder: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Append each post of the feed files to ``sink`` once, from its first delivery, and read them back."""
+    checkpoint, own = _folders(spark, checkpoint, "unique-posts")
+    jobs.ingest_unique_posts(spark, folder, sink or own, checkpoint)
+    schema = "post_id BIGINT, msg_id BIGINT, received_at TIMESTAMP, text STRING, screen_name STRING"
+    return _appended(spark, sink or own, StructType.fromDDL(schema))
+
+
+def feed_terms_by_hour(
+    spark: SparkSession,
+    folder: str,
+    keywords: DataFrame | Iterable[str],
+    stopwords: DataFrame | Iterable[str],
+    checkpoint: str | None = None,
+    path: str | None = None,
+    name: str = "hourly_terms",
+) -> DataFrame:
+    """The top terms of every hour of the feed, whose files arrive in order of receipt."""
+    checkpoint, own = _folders(spark, checkpoint, name)
+    table = jobs.hourly_terms_live(spark, folder, keywords, stopwords, checkpoint, path or own, name).drain(TIMEOUT)
+    return jobs.top_terms_by_hour(table.snapshots(spark))
+
+
 def _feed_terms(
     spark: SparkSession,
     folder: str,

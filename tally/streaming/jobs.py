@@ -8,17 +8,19 @@ again, and the running aggregates continue from their saved state.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tally.functions.text import POST_BREAK, SPACE
-from tally.operators.posts import extract_posts, mentioning
+from tally.operators.posts import extract_posts, mentioning, post_ids
 from tally.operators.summaries import averages, count_by
-from tally.operators.words import at_least, weigh_terms, word_counts
+from tally.operators.words import at_least, tokens, weigh_terms, without_stopwords, word_counts
 from tally.sources.schemas import SENSOR_FIELDS, SENSOR_RECORD
 from tally.sources.streams import file_stream, json_line_stream, line_stream
 from tally.streaming.live import (
@@ -28,6 +30,7 @@ from tally.streaming.live import (
     drain,
     publish_snapshots,
     publish_top_k,
+    stream_settings,
 )
 
 FEED_FIELDS = "msg_id BIGINT, received_at TIMESTAMP, payload STRING"
@@ -160,6 +163,91 @@ def ingest_posts(
     return drain(append_to_files(posts, sink, checkpoint))
 
 
+def _first_delivery(key: tuple, deliveries: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+    """The delivery with the lowest ``msg_id`` of a post that no earlier trigger has seen."""
+    if seen.exists:
+        return
+    first = None
+    for some in deliveries:
+        lowest = some.loc[[some["msg_id"].idxmin()]]
+        if first is None or lowest["msg_id"].iloc[0] < first["msg_id"].iloc[0]:
+            first = lowest
+    seen.update((True,))
+    yield first
+
+
+def ingest_unique_posts(
+    spark: SparkSession,
+    folder: str,
+    sink: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append every post to ``sink`` once, from its first delivery, however late others follow.
+
+    A post is known by the integer ``id`` of its payload; messages without one
+    are skipped.  The state keeps one flag per post and no text, in RocksDB,
+    and never expires.  Files must arrive in ``msg_id`` order.
+    """
+    posts = post_ids(feed_stream(spark, folder, files_per_trigger), keep=("msg_id", "received_at"))
+    # As text, the time passes through pandas unchanged in any time zone.
+    sent = posts.where("post_id IS NOT NULL").withColumn("received_at", F.unix_micros("received_at").cast("string"))
+    unique = sent.groupBy("post_id").applyInPandasWithState(
+        _first_delivery,
+        "post_id BIGINT, msg_id BIGINT, received_at STRING, text STRING, screen_name STRING",
+        "seen BOOLEAN",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    timed = unique.withColumn("received_at", F.timestamp_micros(F.col("received_at").cast("bigint")))
+    with stream_settings(spark, state_partitions, rocksdb=True):
+        query = append_to_files(timed, sink, checkpoint)
+    return drain(query)
+
+
+def hourly_terms_live(
+    spark: SparkSession,
+    folder: str,
+    keywords: DataFrame | Iterable[str],
+    stopwords: DataFrame | Iterable[str],
+    checkpoint: str,
+    path: str,
+    name: str = "hourly_terms",
+    lateness: str = "1 hour",
+    trigger: str | None = None,
+    files_per_trigger: int = 1,
+    state_partitions: int | None = None,
+) -> LiveTable:
+    """Words per hour of receipt in the posts that mention a keyword, stop words left out.
+
+    Each trigger writes the counts it changed, so the last hour is there
+    without waiting for a later message (see ``top_terms_by_hour``).  Hours
+    that ended more than ``lateness`` before the newest message leave the
+    state; messages that arrive for them afterwards are not counted.
+    """
+    posts = mentioning(extract_posts(feed_stream(spark, folder, files_per_trigger), keep=("received_at",)), keywords)
+    words = tokens(posts.withWatermark("received_at", lateness), "text", POST_BREAK, keep=("received_at",))
+    hour = F.window("received_at", "1 hour").alias("hour")
+    counts = without_stopwords(words, stopwords).groupBy(hour, "word").agg(F.count(F.lit(1)).alias("n"))
+    flat = counts.select(F.col("hour.start").alias("hour_start"), "word", "n")
+    return publish_snapshots(
+        flat, name, checkpoint, path, mode="update", trigger=trigger, state_partitions=state_partitions, rocksdb=True
+    )
+
+
+def top_terms_by_hour(snapshots: DataFrame, k: int = 300, min_terms: int = 3) -> DataFrame:
+    """The ``k`` most frequent words of each hour with weights, from the counts that triggers wrote.
+
+    Counts only grow, so the largest is the newest.  Hours with fewer than
+    ``min_terms`` words are left out.
+    """
+    counts = snapshots.groupBy("hour_start", "word").agg(F.max("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("n"), "word"))
+    top = counts.withColumn("_rank", rank).where(F.col("_rank") <= F.lit(k)).drop("_rank")
+    return weigh_terms(top, min_terms, by=("hour_start",))
+
+
 def feed_top_terms_live(
     spark: SparkSession,
     folder: str,
@@ -206,12 +294,15 @@ __all__ = [
     "feed_stream",
     "feed_top_terms_live",
     "frequent_words_live",
+    "hourly_terms_live",
     "ingest_posts",
+    "ingest_unique_posts",
     "label_counts_live",
     "line_totals_live",
     "raw_label_counts_live",
     "sensor_stream",
     "latest_window_counts",
+    "top_terms_by_hour",
     "windowed_label_counts_live",
 ]
 

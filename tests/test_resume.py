@@ -55,11 +55,12 @@ def test_resumed_jobs_lose_nothing(spark, workdir, name):
     assert resumed == job(spark, data, os.path.join(workdir, "ckpt"))
 
 
-def feed(spark, folder, start, words, age=0.0):
-    payload = [json.dumps({"id": start + i, "text": f"sky {w}", "user": {"screen_name": "u"}}) for i, w in enumerate(words)]
+def feed(spark, folder, start, words, age=0.0, first_id=None, hour=0):
+    ids = range(start if first_id is None else first_id, 1 << 40)
+    payload = [json.dumps({"id": i, "text": f"sky {w}", "user": {"screen_name": "u"}}) for i, w in zip(ids, words)]
     rows = [(start + i, p) for i, p in enumerate(payload)]
     spark.createDataFrame(rows, "msg_id long, payload string").selectExpr(
-        "msg_id", "timestamp '2026-02-02' received_at", "payload"
+        "msg_id", f"timestamp '2026-02-02' + interval {hour} hours received_at", "payload"
     ).coalesce(1).write.parquet(f"{folder}/chunk{start}")
     for name in os.listdir(f"{folder}/chunk{start}"):
         os.utime(f"{folder}/chunk{start}/{name}", (time.time() - age,) * 2)
@@ -82,9 +83,42 @@ def test_resumed_feed_jobs_lose_nothing(spark, workdir):
     assert len(posts(ckpt + "-posts")) == 180 == len(posts(ckpt + "-posts"))
 
 
+def test_resumed_unique_posts_keep_the_first_delivery(spark, workdir):
+    data, ckpt = os.path.join(workdir, "feed"), os.path.join(workdir, "ckpt")
+
+    def posts(checkpoint):
+        return sorted((r.post_id, r.msg_id, r.text) for r in live.unique_posts(spark, data, checkpoint=checkpoint).collect())
+
+    feed(spark, data, 0, ["red", "green"], first_id=7)
+    feed(spark, data, 10, ["late", "blue"], first_id=8)
+    expected = [(7, 0, "sky red"), (8, 1, "sky green"), (9, 11, "sky blue")]
+    assert posts(ckpt) == expected
+    feed(spark, data, 20, ["x", "y", "z", "white"], first_id=7, hour=900)
+    expected.append((10, 23, "sky white"))
+    assert posts(ckpt) == expected == posts(ckpt) == posts(ckpt + "-fresh")
+
+
+def test_resumed_hourly_terms_count_every_hour_once(spark, workdir):
+    data, ckpt = os.path.join(workdir, "feed"), os.path.join(workdir, "ckpt")
+
+    def terms(checkpoint):
+        found = live.feed_terms_by_hour(spark, data, ["sky"], ["the"], checkpoint=checkpoint).collect()
+        return sorted((r.hour_start.day, r.hour_start.hour, r.word, r.n, r.weight) for r in found)
+
+    feed(spark, data, 0, ["red", "green", "the"], hour=1)
+    first = [(2, 1, "green", 1, 1 / 3), (2, 1, "red", 1, 1 / 3), (2, 1, "sky", 3, 1.0)]
+    assert terms(ckpt) == first
+    feed(spark, data, 100, ["red", "red"], hour=1)
+    feed(spark, data, 200, ["the", "red"], hour=30)  # two words are too few
+    feed(spark, data, 300, ["red", "blue"], hour=60)
+    expected = [(2, 1, "green", 1, 0.2), (2, 1, "red", 3, 0.6), (2, 1, "sky", 5, 1.0)]
+    expected += [(4, 12, "blue", 1, 0.5), (4, 12, "red", 1, 0.5), (4, 12, "sky", 2, 1.0)]
+    assert terms(ckpt) == expected == terms(ckpt) == terms(ckpt + "-fresh")
+
+
 def test_empty_folders_give_empty_results(spark, workdir):
     data = os.path.join(workdir, "nothing")
     os.makedirs(data)
-    for job in (live.activity_label_counts, live.activity_cube, live.hourly_activity, live.frequent_line_words, live.ingested_posts):
+    for job in (live.activity_label_counts, live.activity_cube, live.hourly_activity, live.frequent_line_words, live.ingested_posts, live.unique_posts):
         assert job(spark, data).count() == 0
     assert [tuple(r) for r in live.line_totals(spark, data).collect()] == [(0, 0)]
