@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -125,8 +127,9 @@ def secret_spans(text: str | None, threshold: float = 0.75) -> list[Span]:
     found += [Span("hex", *m.span()) for m in _HEX.finditer(text)]
     if SENSITIVE_HINT.search(lower):
         named = {part for name, literal in assignments(text) if secrecy(name, literal.value) >= threshold for part in literal.parts}
-        fixed = list(found)
-        found += [Span("named", a, b) for a, b in named if a < b and not any(s.start <= a and b <= s.end for s in fixed)]
+        fixed = sorted(found, key=lambda s: s.start)
+        starts, ends = [s.start for s in fixed], [-1, *accumulate((s.end for s in fixed), max)]
+        found += [Span("named", a, b) for a, b in named if a < b and ends[bisect_right(starts, a)] < b]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
