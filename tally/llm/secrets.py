@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -34,11 +34,12 @@ PLACEHOLDER = re.compile(r"(?i)^(<.*>|\$?\{.*\}|%.*%|x+|\*+|\.+|(your|my|some|ch
 
 _OPERATOR = re.compile(r":=|=>|(?<![=!<>:])=(?![=~>])|:(?![:/=])")
 _NAME = re.compile(r"""([A-Za-z_][\w.-]*)(?:["'\]]|\[["'])*[ \t]*$""")
-_TERM = re.compile(r"""[ \t(]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`|([^\s"'`,;(){}\[\]+]{1,4096}+)(?![^\s"'`,;(){}\[\]+]))""")
+_TERM = re.compile(r"""[ \t(]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`|([^\s"'`,;(){}\[\]+]{1,256}+))""")
 _PLUS = re.compile(r"[ \t)]*\+")
 _NAME_WINDOW = 200
-#: Characters and parts after which a joined literal takes no more, as text such as ``a = a + a`` doubles it.
-_LONGEST_JOINED = 8192
+#: From this length on, which no name reaches, bare values and their characters are found in one pass for all that end alike.
+_LONG = 256
+_LONG_BARE = re.compile(r"""[^\s"'`,;(){}\[\]+]{256,}+""")
 
 
 class Span(NamedTuple):
@@ -47,16 +48,141 @@ class Span(NamedTuple):
     end: int
 
 
-class Literal(NamedTuple):
-    """A constant, perhaps joined from several, and where its parts stand in the text."""
+class _Traits(NamedTuple):
+    """What tells how secret a value is, without writing out one that may be very long.
 
-    value: str
-    parts: tuple[tuple[int, int], ...]
+    ``counts`` has the number of times each character occurs, divided by 2 to the ``power``.
+    """
+
+    head: str
+    last: str
+    counts: Mapping[str, float]
+    power: int = 0
+
+    def sample(self) -> str:
+        """The value if it is short, or else one with the same first, last and distinct characters."""
+        short = not self.power and sum(self.counts.values()) <= len(self.head)
+        return self.head if short else "".join([self.head, *self.counts, self.last])
+
+
+def _traits(text: str, start: int, end: int, counts: Mapping[str, float]) -> _Traits:
+    return _Traits(text[start : min(end, start + 16)], text[max(start, end - 1) : end], counts)
+
+
+def _joined(terms: Iterable[_Traits]) -> _Traits:
+    """The traits of the values of ``terms`` one after another."""
+    head, last, power = "", "", 0
+    counts: dict[str, float] = {}
+    for term in terms:
+        if term.power > power:
+            counts = {c: math.ldexp(n, power - term.power) for c, n in counts.items()}
+            power = term.power
+        for c, n in term.counts.items():
+            counts[c] = counts.get(c, 0.0) + math.ldexp(n, term.power - power)
+        if max(counts.values(), default=0.0) > 2.0**500:
+            counts, power = {c: math.ldexp(n, -400) for c, n in counts.items()}, power + 400
+        head = head if len(head) >= 16 else (head + term.head)[:16]
+        last = term.last or last
+    return _Traits(head, last, counts, power)
+
+
+class _Source:
+    """A text whose long values are counted from one another where they end alike."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self._long_ends: list[int] | None = None
+        self._counted: dict[int, tuple[int, Counter]] = {}
+
+    def bare_end(self, at: int) -> int:
+        """Where the long bare value around ``at`` ends."""
+        if self._long_ends is None:
+            self._long_ends = [m.end() for m in _LONG_BARE.finditer(self.text)]
+        return self._long_ends[bisect_left(self._long_ends, at)]
+
+    def traits(self, start: int, end: int) -> _Traits:
+        """The traits of a part of the text, to be used before those of another are asked for."""
+        if end - start < _LONG:
+            return _traits(self.text, start, end, Counter(self.text[start:end]))
+        at, counts = self._counted.get(end) or (end, Counter())
+        if start < at:
+            counts.update(self.text[start:at])
+        for c, n in Counter(self.text[at:start]).items():
+            counts[c] -= n
+            if not counts[c]:
+                del counts[c]
+        self._counted[end] = start, counts
+        return _traits(self.text, start, end, counts)
+
+
+def _spans(terms: Iterable[tuple], once: bool = True) -> Iterator[tuple[int, int]]:
+    """The places in the text that nested ``terms`` come from, in order, each term ``once`` or as often as it occurs."""
+    seen, left = set(), list(terms)[::-1]
+    while left:
+        term = left.pop()
+        if once and id(term) in seen:
+            continue
+        seen.add(id(term))
+        if isinstance(term[0], int):
+            yield term
+        else:
+            left += reversed(term)
+
+
+class Literal:
+    """A constant, perhaps joined from several.
+
+    Lines such as ``a = a + a`` double a constant each, so the whole value is
+    only written out when asked for.
+    """
+
+    __slots__ = ("source", "term", "_joined")
+
+    def __init__(self, source: _Source, term: tuple, joined: _Traits | None = None):
+        self.source, self.term, self._joined = source, term, joined
+
+    @property
+    def value(self) -> str:
+        return "".join(self.source.text[a:b] for a, b in _spans([self.term], once=False))
+
+    @property
+    def parts(self) -> tuple[tuple[int, int], ...]:
+        """Where the distinct parts stand in the text."""
+        return tuple(_spans([self.term]))
+
+    def traits(self) -> _Traits:
+        return self._joined or self.source.traits(*self.term)
 
+    def secrecy(self, name: str) -> float:
+        """How likely the value is a secret when it is assigned to ``name``, see ``secrecy``."""
+        return _secrecy(self.traits()) if _is_sensitive(name) else 0.0
 
-def _bits_per_character(value: str) -> float:
-    n = len(value)
-    return -sum(c / n * math.log2(c / n) for c in Counter(value).values())
+
+def _join(literals: list[Literal]) -> Literal:
+    if len(literals) == 1:
+        return literals[0]
+    return Literal(literals[0].source, tuple(x.term for x in literals), _joined(x.traits() for x in literals))
+
+
+def _bits_per_character(counts: Mapping[str, float]) -> float:
+    n = sum(counts.values())
+    return -sum(c / n * math.log2(c / n) for c in counts.values() if c / n)
+
+
+def _is_sensitive(name: str) -> bool:
+    plain = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).replace("-", "_").replace(".", "_")
+    return bool(SENSITIVE.search(plain))
+
+
+def _secrecy(value: _Traits) -> float:
+    n = math.inf if value.power else sum(value.counts.values())
+    if n < 6:
+        return 0.0
+    sample = value.sample()
+    if PLACEHOLDER.match(sample):
+        return 0.0
+    mixed = bool(re.search(r"\d", sample)) and bool(re.search(r"[^\W\d_]", sample))
+    return min(1.0, 0.1 * mixed + 0.3 * min(1.0, n / 16) + 0.6 * min(1.0, _bits_per_character(value.counts) / 3.5))
 
 
 def secrecy(name: str, value: str) -> float:
@@ -66,46 +192,37 @@ def secrecy(name: str, value: str) -> float:
     irregular values score higher, and so do those that mix letters with
     digits.
     """
-    plain = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).replace("-", "_").replace(".", "_")
-    if not SENSITIVE.search(plain) or len(value) < 6 or PLACEHOLDER.match(value):
-        return 0.0
-    mixed = bool(re.search(r"\d", value)) and bool(re.search(r"[^\W\d_]", value))
-    return min(1.0, 0.1 * mixed + 0.3 * min(1.0, len(value) / 16) + 0.6 * min(1.0, _bits_per_character(value) / 3.5))
+    return _secrecy(_traits(value, 0, len(value), Counter(value))) if _is_sensitive(name) else 0.0
 
 
 def assignments(text: str) -> Iterator[tuple[str, Literal]]:
     """The (name, literal) pairs of assignments, keyword arguments and key-value lines.
 
     A value may be quoted or bare, joined with ``+``, or the name of a
-    constant assigned further up, whose literal then stands for it.  Bare
-    values have at most 4096 characters, and joining ends at about twice that.
+    constant assigned further up, whose literal then stands for it.
     """
     known: dict[str, Literal] = {}
+    source = _Source(text)
     for operator in _OPERATOR.finditer(text):
         name = _NAME.search(text, max(0, operator.start() - _NAME_WINDOW), operator.start())
         if not name:
             continue
-        value, parts, at = "", [], operator.end()
-        while len(value) + len(parts) < _LONGEST_JOINED and (term := _TERM.match(text, at)):
-            quoted = next((i for i in (1, 2, 3) if term[i] is not None), 0)
-            if quoted:
-                value += term[quoted]
-                parts.append(term.span(quoted))
-            elif term[4] in known:
-                value += known[term[4]].value
-                parts += known[term[4]].parts
-            elif not parts:
-                value = term[4]
-                parts.append(term.span(4))
-            else:
+        found: list[Literal] = []
+        at = operator.end()
+        while term := _TERM.match(text, at):
+            start, end = term.span(term.lastindex)
+            if term.lastindex == 4 and end - start == _LONG:
+                end = source.bare_end(end)
+            constant = known.get(term[4]) if term.lastindex == 4 else None
+            if term.lastindex == 4 and not constant and found:
                 break
-            plus = _PLUS.match(text, term.end())
+            found.append(constant or Literal(source, (start, end)))
+            plus = _PLUS.match(text, end if term.lastindex == 4 else term.end())
             if not plus:
                 break
             at = plus.end()
-        if parts:
-            literal = Literal(value, tuple(parts))
-            known[name[1]] = literal
+        if found:
+            known[name[1]] = literal = _join(found)
             yield name[1], literal
 
 
@@ -126,7 +243,7 @@ def secret_spans(text: str | None, threshold: float = 0.75) -> list[Span]:
         found += [Span("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [Span("hex", *m.span()) for m in _HEX.finditer(text)]
     if SENSITIVE_HINT.search(lower):
-        named = {part for name, literal in assignments(text) if secrecy(name, literal.value) >= threshold for part in literal.parts}
+        named = set(_spans([literal.term for name, literal in assignments(text) if literal.secrecy(name) >= threshold]))
         fixed = sorted(found, key=lambda s: s.start)
         starts, ends = [s.start for s in fixed], [-1, *accumulate((s.end for s in fixed), max)]
         found += [Span("named", a, b) for a, b in named if a < b and ends[bisect_right(starts, a)] < b]
