@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.common import only_first_rows, read_documents, settled, small_batches
-from tally.llm.jobs import DOMAIN_TARGETS, labelled_domains, packed_documents
+from tally.llm.jobs import labelled_domains, packed_documents
 from tally.llm.language import UNDETERMINED, language_of, learn_profiles
 from tally.llm.mixing import mix_domains
 from tally.llm.secrets import masked
 from tally.llm.simhash import near_duplicates
+from tally.llm.unwanted import without_domain
+
+#: Token shares of the text to train on, of which none is toxic.
+TARGETS = {"good": 0.88, "plain": 0.12}
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,13 +56,15 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out toxic and poor text to its target share; good documents all stay, once each.
+    """Leave out toxic text and thin out poor text to its target share; good documents all stay, once each.
 
-    Rows without an id stay.
+    Rows without an id stay unless they are toxic.
     """
-    mix = mix_domains(docs, labelled_domains(spark, folder), DOMAIN_TARGETS, keep=["good"], most=1.0)
+    labelled = labelled_domains(spark, folder)
+    clean = settled(without_domain(docs, labelled, "toxic"), "clean")
+    mix = mix_domains(clean, labelled, TARGETS, keep=["good"], most=1.0)
     out = mix.filter("copies = 0").select(F.col("doc_id").alias("_out")).distinct()
-    return docs.join(out, docs["doc_id"] == F.col("_out"), "left_anti")
+    return clean.join(out, clean["doc_id"] == F.col("_out"), "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tally.llm.common import settled
 
 
-def _words(text: str) -> Column:
+def words_of(text: str) -> Column:
     """Runs of letters, and runs of other visible characters."""
     return F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(r"(\p{L}+|[^\s\p{L}]+)"), F.lit(1))
 
@@ -36,7 +36,7 @@ def domain_posteriors(
     every document belongs to it; if none is, to all in equal parts.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    rows = texts.select("id", _words("text").alias("words"))
+    rows = texts.select("id", words_of("text").alias("words"))
     known = (
         labelled.select(F.col(id).alias("id"), F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).alias("at"))
         .filter("id IS NOT NULL AND at > 0")
@@ -44,7 +44,7 @@ def domain_posteriors(
     )
     share = min(1.0, most_labelled / max(1, known.count()))
     known = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
-    examples = settled(texts.join(F.broadcast(known), "id").select("label", _words("text").alias("words")), "examples")
+    examples = settled(texts.join(F.broadcast(known), "id").select("label", words_of("text").alias("words")), "examples")
     seen = sorted(int(r["label"]) for r in examples.select("label").distinct().collect())
     tokens = F.size("words").cast("long").alias("tokens")
     if len(seen) < 2:

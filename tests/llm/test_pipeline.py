@@ -2,7 +2,11 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
+from tally.llm.jobs import labelled_domains
+from tally.llm.unwanted import without_domain
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, shard int"
 
@@ -41,6 +45,17 @@ def test_good_documents_survive(spark, data_dir):
     kept = {r["doc_id"] for r in pipeline.mixed_domains(spark, docs, folder).select("doc_id").collect()}
     good = {i for i, judged in labels.items() if judged == (1, 0)}
     toxic = {i for i, judged in labels.items() if judged[1] == 1}
-    assert len(good & kept) >= 0.99 * len(good) and len(toxic & kept) < 0.5 * len(toxic)
+    assert len(good & kept) >= 0.99 * len(good) and not toxic & kept
     packed = pipeline.run(spark, folder)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} < {r["doc_id"] for r in docs.select("doc_id").collect()}
+
+
+def test_toxic_documents_without_a_label_go(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labelled = labelled_domains(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    kept = without_domain(docs, labelled.filter(~held_out), "toxic").select("doc_id", F.lit(1).alias("kept"))
+    judged = labelled.filter(held_out).join(kept, "doc_id", "left").groupBy((F.col("domain") == "toxic").alias("toxic"))
+    stay = {r["toxic"]: r["share"] for r in judged.agg((F.count("kept") / F.count("*")).alias("share")).collect()}
+    assert stay[True] < 0.15 and stay[False] > 0.98
