@@ -1,7 +1,11 @@
-"""Shop items that are often bought together."""
+"""Shop items that are often bought together, in pairs and in sets of any size."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import ceil
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,3 +57,22 @@ WITH items AS (
 SELECT StockCode, companion, position, n_together, n_together / invoices AS share
 FROM ranked JOIN (SELECT item, count(*) AS invoices FROM items GROUP BY item) ON item = StockCode
 """
+
+
+def frequent_item_sets(spark: SparkSession, folder: str, least_share: float = 0.01, least_invoices: int = 10) -> DataFrame:
+    """All sets of items, of any size, that enough invoices hold.
+
+    A set is frequent if at least ``least_share`` of the invoices and at least
+    ``least_invoices`` hold all of its items.  Items and invoices are those of
+    ``items_bought_together``.  Pattern trees are grown item by item, each from
+    the invoices that hold the item, so no pair is counted that isn't frequent.
+    """
+    lines = read_table(spark, folder, "retail_lines").where(~F.col("InvoiceNo").startswith("C"))
+    invoices = lines.groupBy("InvoiceNo").agg(F.collect_set(F.upper("StockCode")).alias("items"))
+    total = lines.select(F.count_distinct("InvoiceNo")).first()[0]
+    least = max(ceil(Fraction(str(least_share)) * total), least_invoices)
+    if total < least:
+        return spark.createDataFrame([], "items array<string>, n bigint, share double")
+    # Half an invoice less, so that rounding the share can't ask for one more.
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(invoices).freqItemsets
+    return found.select(F.array_sort("items").alias("items"), F.col("freq").alias("n"), (F.col("freq") / total).alias("share"))

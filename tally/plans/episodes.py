@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+from math import ceil
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tally.scratch import scratch_root
 from tally.sources.tables import read_table
 
 _DAY = 86_400_000_000_000
@@ -49,3 +54,26 @@ WITH moments AS (
 SELECT Device, activity, min(t) AS start_time, max(t) AS end_time, count(*) AS n
 FROM numbered GROUP BY Device, activity, run
 """
+
+
+def common_activity_orders(spark: SparkSession, folder: str, least_share: float = 0.05, least_devices: int = 2) -> DataFrame:
+    """The orders in which many wearers go through their activities, with other episodes in between or not.
+
+    ``n`` is the number of devices whose episodes hold ``activities`` in that
+    order.  It is at least ``least_share`` of all devices with readings, and
+    ``least_devices``.  Orders are grown entry by entry from the episodes that
+    can still follow, and have no largest length.
+    """
+    scratch_root(spark)
+    episodes = activity_episodes(spark, folder)
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("start_time", "activity"))), lambda e: F.array(e["activity"]))
+    devices = episodes.groupBy("Device").agg(in_order.alias("sequence")).select("sequence").checkpoint()
+    total, longest = devices.agg(F.count(F.lit(1)), F.max(F.size("sequence"))).first()
+    least = max(ceil(Fraction(str(least_share)) * total), least_devices)
+    if total < least:
+        return spark.createDataFrame([], "activities array<string>, n bigint")
+    # Half a device less, so that rounding the share can't ask for one more.
+    spans = PrefixSpan(minSupport=(least - 0.5) / total, maxPatternLength=longest)
+    return spans.findFrequentSequentialPatterns(devices).select(
+        F.flatten("sequence").alias("activities"), F.col("freq").alias("n")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.operators.summaries import value_frequencies
@@ -53,3 +53,58 @@ FROM route_summary GROUP BY 2
 UNION ALL
 SELECT 'origin', ORIGIN_COUNTRY_NAME, CAST(sum("count") AS BIGINT) FROM route_summary GROUP BY 2
 """
+
+
+def route_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which routes are new, gone or differ in travellers in each summary compared with the one before.
+
+    Summaries follow each other by file name, and an empty one comes before
+    the first.  A route's travellers are the sum over its rows, NULL if none
+    has a count; NULL names are names like others.  Every route is sent to
+    its own summary and to the next one, where one grouping compares both.
+    """
+    routes = read_table(spark, folder, "route_summary")
+    order = Window.orderBy("file_name")
+    files = routes.select("file_name").distinct().select("file_name", F.lead("file_name").over(order).alias("next_file"))
+    sums = routes.groupBy("file_name", "DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME").agg(F.sum("count").alias("travellers"))
+    here = F.struct(F.col("file_name"), F.lit(True).alias("is_after"))
+    there = F.struct(F.col("next_file").alias("file_name"), F.lit(False).alias("is_after"))
+    sent = sums.join(files, "file_name").select(
+        F.explode(F.array(here, there)).alias("to"), "DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "travellers"
+    )
+    after = F.col("to.is_after")
+    both = (
+        sent.where("to.file_name IS NOT NULL")
+        .groupBy(F.col("to.file_name").alias("file_name"), "DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME")
+        .agg(
+            F.bool_or(~after).alias("was"),
+            F.bool_or(after).alias("is"),
+            F.max(F.when(~after, F.col("travellers"))).alias("travellers_before"),
+            F.max(F.when(after, F.col("travellers"))).alias("travellers_after"),
+        )
+    )
+    change = (
+        F.when(~F.col("was"), "added")
+        .when(~F.col("is"), "removed")
+        .when(~F.col("travellers_before").eqNullSafe(F.col("travellers_after")), "changed")
+    )
+    return both.withColumn("change", change).where("change IS NOT NULL").select(
+        "file_name", "DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "change", "travellers_before", "travellers_after"
+    )
+
+
+ROUTE_CHANGES_SQL = """
+WITH sums AS (
+    SELECT dense_rank() OVER (ORDER BY file_name) AS i, DEST_COUNTRY_NAME AS d, ORIGIN_COUNTRY_NAME AS o,
+           CAST(sum("count") AS BIGINT) AS n
+    FROM route_summary GROUP BY file_name, d, o
+), files AS (SELECT file_name, row_number() OVER (ORDER BY file_name) AS i FROM (SELECT DISTINCT file_name FROM route_summary))
+SELECT file_name, coalesce(a.d, b.d) AS DEST_COUNTRY_NAME, coalesce(a.o, b.o) AS ORIGIN_COUNTRY_NAME,
+       CASE WHEN b.i IS NULL THEN 'added' WHEN a.i IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.n AS travellers_before, a.n AS travellers_after
+FROM sums a
+FULL JOIN (SELECT i + 1 AS i, d, o, n FROM sums WHERE i < (SELECT max(i) FROM sums)) b
+  ON a.i = b.i AND a.d IS NOT DISTINCT FROM b.d AND a.o IS NOT DISTINCT FROM b.o
+JOIN files f ON f.i = coalesce(a.i, b.i)
+WHERE a.i IS NULL OR b.i IS NULL OR a.n IS DISTINCT FROM b.n
+"""
