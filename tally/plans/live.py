@@ -22,7 +22,10 @@ from tally.scratch import new_folder, scratch_root
 from tally.sources.files import inferred_schema, read_lines, sample_file
 from tally.sources.schemas import SENSOR_RECORD
 from tally.streaming import jobs
+from tally.streaming.frequent import feed_phrases_live
 from tally.streaming.live import SMALL_STATE_PARTITIONS, LiveTable, publish_snapshots
+from tally.streaming.responses import append_responses
+from tally.streaming.sessions import device_sessions_live
 
 TIMEOUT = 900.0
 MIN_TERMS = 3
@@ -267,3 +270,26 @@ def hourly_activity(
     stream = jobs.sensor_stream(spark, folder)
     table = jobs.windowed_label_counts_live(stream, checkpoint, path or own, name, lateness=lateness).drain(TIMEOUT)
     return jobs.latest_window_counts(table.snapshots(spark))
+
+
+def device_sessions(
+    spark: SparkSession, folder: str, checkpoint: str | None = None, name: str = "device_sessions"
+) -> DataFrame:
+    """Each device's sessions of use without a break of an hour, over sensor files in any order of creation."""
+    stream = jobs.sensor_stream(spark, folder)
+    table = device_sessions_live(stream, *_folders(spark, checkpoint, name), name).drain(TIMEOUT)
+    return table.current(spark)
+
+
+def feed_responses(spark: SparkSession, folder: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Append each pair of a post and a later mention of its author within a day to ``sink``, and read them back."""
+    checkpoint, own = _folders(spark, checkpoint, "responses")
+    append_responses(spark, folder, sink or own, checkpoint)
+    schema = "msg_id BIGINT, response_id BIGINT, author STRING, responder STRING, received_at TIMESTAMP, response_at TIMESTAMP"
+    return _appended(spark, sink or own, StructType.fromDDL(schema))
+
+
+def feed_phrases(spark: SparkSession, folder: str, checkpoint: str | None = None, name: str = "phrases") -> DataFrame:
+    """The feed's most common two-word phrases, each with limits of its number of occurrences."""
+    table = feed_phrases_live(spark, folder, *_folders(spark, checkpoint, name), name).drain(TIMEOUT)
+    return table.current(spark)

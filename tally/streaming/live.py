@@ -20,7 +20,7 @@ resumes from the last committed trigger: no file is lost or read twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -39,14 +39,17 @@ SMALL_STATE_PARTITIONS = 2
 
 @contextmanager
 def stream_settings(
-    spark: SparkSession, state_partitions: int | None = None, rocksdb: bool = False
+    spark: SparkSession,
+    state_partitions: int | None = None,
+    rocksdb: bool = False,
+    more: Mapping[str, str] | None = None,
 ) -> Iterator[None]:
     """Session settings a streaming query captures when it starts, restored afterwards.
 
     The number of state partitions of a stateful query is fixed by its first
     start and kept in its checkpoint; a restart reuses it whatever the session
     says.  ``rocksdb`` keeps the state in RocksDB off the JVM heap, for state
-    that grows with the data.
+    that grows with the data.  ``more`` holds other settings by their names.
     """
     saved: dict[str, str | None] = {}
 
@@ -58,6 +61,8 @@ def stream_settings(
         put("spark.sql.shuffle.partitions", str(int(state_partitions)))
     if rocksdb:
         put("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    for key, value in (more or {}).items():
+        put(key, value)
     try:
         yield
     finally:
@@ -261,6 +266,34 @@ def publish_top_k(
     return LiveTable(name, query, path, continuous=trigger is not None, finish=finish, schema=df.select(key, count).schema)
 
 
+def publish_batches(
+    df: DataFrame,
+    merge: Callable[[DataFrame, int], DataFrame],
+    name: str,
+    checkpoint: str,
+    path: str,
+    finish: Callable[[DataFrame], DataFrame],
+    schema: StructType | str,
+    trigger: str | None = None,
+) -> LiveTable:
+    """Store what ``merge`` makes of each trigger's new rows and its number as ``path/batch=<id>``.
+
+    ``merge`` may read the folders of earlier triggers.  A retried trigger
+    overwrites its own folder.  ``finish`` turns the newest stored table,
+    which has ``schema``, into the published one, the view ``name``.
+    """
+    spark = df.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        target = f"{path}/batch={batch_id}"
+        merge(batch, batch_id).write.mode("overwrite").parquet(target)
+        finish(spark.read.parquet(target)).createOrReplaceTempView(name)
+
+    writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    stored = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return LiveTable(name, _trigger(writer, trigger).start(), path, continuous=trigger is not None, finish=finish, schema=stored)
+
+
 def append_to_files(
     df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: str | None = None
 ) -> StreamingQuery:
