@@ -66,8 +66,8 @@ def numbered(df: DataFrame, keys: list[str], order: list[str], name: str) -> Dat
     )
 
 
-def only_first_rows(df: DataFrame, key: str) -> DataFrame:
-    """``df`` with one row of each non-null ``key``, where rows may be repeated.
+def only_first_rows(df: DataFrame, key: str, text: str) -> DataFrame:
+    """``df`` with one row of each non-null ``key`` and ``text``, where rows may be repeated.
 
     Whole rows are shuffled only for the keys that really occur twice.
     """
@@ -76,4 +76,4 @@ def only_first_rows(df: DataFrame, key: str) -> DataFrame:
         return df
     is_twice: Column = df[key] == F.col("_key")
     once = df.join(twice.select("_key"), is_twice, "left_anti")
-    return once.unionByName(df.join(twice.select("_key"), is_twice, "left_semi").dropDuplicates([key]))
+    return once.unionByName(df.join(twice.select("_key"), is_twice, "left_semi").dropDuplicates([key, text]))

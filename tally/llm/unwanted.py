@@ -1,37 +1,25 @@
-"""Leaving out documents of an unwanted domain, told by single words."""
+"""Telling documents of an unwanted domain by single words."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.mixing import words_of
-
 
 def telling_words(
-    docs: DataFrame, judged: DataFrame, least_documents: int = 5, least_share: float = 0.9, id: str = "doc_id", text: str = "text"
+    examples: DataFrame, is_unwanted: Column, words: str = "words", least_documents: int = 5, least_share: float = 0.9
 ) -> list[str]:
-    """Words that at least ``least_documents`` unwanted documents hold, and hardly any others.
+    """Words that at least ``least_documents`` unwanted examples hold, and hardly any others.
 
-    ``judged`` has (``id``, unwanted) once for each document that people have
-    judged.  Of those with such a word at least ``least_share`` are unwanted.
+    Of the ``examples`` with such a word at least ``least_share`` are
+    unwanted.  Their number limits that of the words.
     """
-    known = docs.join(judged, id).select("unwanted", F.explode(F.array_distinct(words_of(text))).alias("word"))
+    known = examples.select(is_unwanted.alias("unwanted"), F.explode(F.array_distinct(words)).alias("word"))
     counts = known.groupBy("word").agg(F.count_if("unwanted").alias("bad"), F.count("*").alias("all"))
     found = counts.filter((F.col("bad") >= least_documents) & (F.col("bad") >= least_share * F.col("all")))
     return sorted(r["word"] for r in found.select("word").collect())
 
 
-def without_domain(docs: DataFrame, labelled: DataFrame, domain: str, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those of ``domain``.
-
-    Documents that ``labelled`` (``id``, domain) names are taken at its word.
-    Of the others, those go that hold a word which tells the domain: one such
-    word in a long text is enough, though it hardly moves the text's word
-    frequencies.
-    """
-    judged = labelled.filter(F.col(id).isNotNull() & F.col("domain").isNotNull())
-    judged = judged.groupBy(id).agg(F.max(F.col("domain") == domain).alias("unwanted"))
-    words = telling_words(docs, judged, id=id, text=text)
-    told = F.exists(words_of(text), lambda w: w.isin(words)) if words else F.lit(False)
-    return docs.join(judged, id, "left").filter(~F.coalesce("unwanted", told)).select(*docs.columns)
+def holds_any(words: str, wanted: list[str]) -> Column:
+    """Whether an array of words has one of ``wanted``: one is enough, even in a long text."""
+    return F.arrays_overlap(words, F.array(*map(F.lit, wanted))) if wanted else F.lit(False)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import os
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -139,3 +140,13 @@ def test_mixing_without_labels_or_documents(spark):
     assert mix_domains(docs.limit(0), none, {"a": 1}).count() == 0
     with pytest.raises(ValueError):
         mix_domains(docs, none, {"a": -1.0})
+
+
+def test_mixing_moves_a_domain_with_small_posteriors(spark):
+    # Posteriors given as they are: "rare" stays below 0.005 in every document.
+    rows = [(i, 100, [1 - p, p]) for i, p in enumerate([0.0004, 0.004] * 50)]
+    given = spark.createDataFrame(rows, "id long, tokens long, posterior array<double>").withColumn("text_id", F.col("id")).withColumn("told", F.lit(False))
+    with patch("tally.llm.mixing.domain_posteriors", return_value=given):
+        found = mix_domains(given, given, {"common": 0.997, "rare": 0.003}).collect()
+    tokens = [sum(r["tokens"] * r["rate"] * r["posterior"][k] for r in found) for k in range(2)]
+    assert tokens[1] / sum(tokens) == pytest.approx(0.003, rel=0.01)

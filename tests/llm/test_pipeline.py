@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 from tally.llm.jobs import labelled_domains
-from tally.llm.unwanted import without_domain
+from tally.llm.mixing import mix_domains
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, shard int"
 
@@ -38,6 +38,13 @@ def test_stages_on_odd_rows(spark, small):
         assert stage(spark, docs.limit(0), small).count() == 0
 
 
+def test_documents_that_share_an_id_but_not_a_text_stay(spark, small):
+    words = [f"word{i}" for i in range(40)]
+    rows = [(1, " ".join(words[:20])), (1, " ".join(words[20:])), (1, " ".join(words[:20]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["text"] for r in pipeline.one_of_each_group(spark, docs, small).collect()) == sorted({t for _, t in rows})
+
+
 def test_good_documents_survive(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -52,10 +59,18 @@ def test_good_documents_survive(spark, data_dir):
 
 def test_toxic_documents_without_a_label_go(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     labelled = labelled_domains(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    kept = without_domain(docs, labelled.filter(~held_out), "toxic").select("doc_id", F.lit(1).alias("kept"))
-    judged = labelled.filter(held_out).join(kept, "doc_id", "left").groupBy((F.col("domain") == "toxic").alias("toxic"))
-    stay = {r["toxic"]: r["share"] for r in judged.agg((F.count("kept") / F.count("*")).alias("share")).collect()}
-    assert stay[True] < 0.15 and stay[False] > 0.98
+    found = mix_domains(docs, labelled.filter(~held_out), pipeline.TARGETS, keep=["good"], most=1.0, leave_out="toxic")
+    judged = labelled.filter(held_out).join(found.select("doc_id", "left_out"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    groups = judged.cube((F.col("domain") == "toxic").alias("toxic"), (F.col("lang") == "en").alias("english"))
+    stay = {(r[0], r[1]): r[2] for r in groups.agg(F.avg((~F.col("left_out")).cast("int"))).collect()}
+    assert max(stay[True, True], stay[True, False]) < 0.15
+    assert stay[False, None] > 0.98 and min(stay[False, True], stay[False, False]) > 0.97
+
+
+def test_mixing_with_a_column_named_unwanted_or_told(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").withColumn("unwanted", F.lit(1)).withColumn("told", F.lit("x"))
+    mixed = pipeline.mixed_domains(spark, docs, small)
+    assert mixed.columns == docs.columns and 0 < mixed.count() <= docs.count()
