@@ -16,7 +16,6 @@ from tally.llm.language import UNDETERMINED, language_of, learn_profiles
 from tally.llm.mixing import mix_domains
 from tally.llm.secrets import masked
 from tally.llm.simhash import near_duplicates
-from tally.llm.unwanted import without_domain
 
 #: Token shares of the text to train on, of which none is toxic.
 TARGETS = {"good": 0.88, "plain": 0.12}
@@ -44,7 +43,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     small_batches(spark)
     groups = near_duplicates(docs, shingle_words=3, radius=3)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    kept = only_first_rows(docs, "doc_id").join(first, docs["doc_id"] == F.col("_first"), "left_semi")
+    kept = only_first_rows(docs, "doc_id", "text").join(first, docs["doc_id"] == F.col("_first"), "left_semi")
     return kept.unionByName(docs.filter("doc_id IS NULL"))
 
 
@@ -58,13 +57,13 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def mixed_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out toxic text and thin out poor text to its target share; good documents all stay, once each.
 
-    Rows without an id stay unless they are toxic.
+    What goes is decided on a narrow table of documents and written down, so
+    that texts are only shuffled if that list is too large to broadcast.
     """
-    labelled = labelled_domains(spark, folder)
-    clean = settled(without_domain(docs, labelled, "toxic"), "clean")
-    mix = mix_domains(clean, labelled, TARGETS, keep=["good"], most=1.0)
-    out = mix.filter("copies = 0").select(F.col("doc_id").alias("_out")).distinct()
-    return clean.join(out, clean["doc_id"] == F.col("_out"), "left_anti")
+    mix = mix_domains(docs, labelled_domains(spark, folder), TARGETS, keep=["good"], most=1.0, leave_out="toxic")
+    out = settled(mix.filter("copies = 0").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).distinct(), "out")
+    goes = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
+    return docs.join(out, goes, "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
