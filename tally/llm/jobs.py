@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tally.llm.common import read_documents
 from tally.llm.language import identify_languages, learn_profiles
+from tally.llm.lexical import rank_documents
 from tally.llm.mixing import mix_domains
 from tally.llm.neighbours import nearest_neighbours
 from tally.llm.packing import cut_documents, pack
+from tally.llm.personal import LIKELY, PATTERNS, find_personal_data
 from tally.llm.secrets import find_secrets
 from tally.llm.sharding import shard_documents
 from tally.llm.simhash import near_duplicates
@@ -39,9 +41,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document holds secrets, and how many of each kind."""
-    found = find_secrets(read_documents(spark, folder))
+def _span_report(found: DataFrame, patterns: list[str], further: str) -> DataFrame:
+    """Numbers of spans by kind, a checksum of those with fixed ``patterns``, and all spans as text."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -49,15 +50,24 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def number(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    patterns = F.filter("spans", lambda s: s["kind"] != "named")
     return found.select(
         "doc_id",
-        *map(number, ("assign", "access", "hex", "named")),
-        F.sha2(listed(patterns), 256).alias("base_sha256"),
+        *map(number, [*patterns, further]),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != further)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, and how many of each kind."""
+    return _span_report(find_secrets(read_documents(spark, folder)), ["assign", "access", "hex"], "named")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind."""
+    return _span_report(find_personal_data(read_table(spark, folder, "documents")), list(PATTERNS), LIKELY)
+
+
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """The tokens of every document, and whether they exceed a context of 512."""
     docs = read_documents(spark, folder)
@@ -110,3 +120,33 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that good, plain and toxic text reach their target shares."""
     docs = read_documents(spark, folder)
     return mix_domains(docs, labelled_domains(spark, folder), DOMAIN_TARGETS, keep=["good"])
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to see what training text gives away."""
+    return rank_documents(read_documents(spark, folder), read_table(spark, folder, "benchmark"), k=20)
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                             '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM documents
+), counts AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL
+), lengths AS (SELECT doc_id, count(*) AS n FROM words GROUP BY doc_id
+), sizes AS (SELECT count(*) AS docs, CAST(sum(n) AS BIGINT) AS terms FROM lengths
+), weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS w FROM counts, sizes GROUP BY term, docs
+), asked AS (
+    SELECT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM benchmark
+), scores AS (
+    SELECT item_id, doc_id,
+           CAST(sum(w * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n * docs) // terms)))) AS BIGINT) AS score
+    FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), sizes
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
