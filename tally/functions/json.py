@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
@@ -11,6 +13,9 @@ CORRUPT_RECORD = "_corrupt_record"
 # What Spark's reader accepts beyond the JSON standard.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A field name that no text can know and so close the list it is put into.
+_END = f"_end_{uuid.uuid4().hex}"
+
 # Characters a JSON parser skips between tokens; a line of only these is blank.
 _JSON_BLANK = r"^[ \t\r\n]*$"
 
@@ -36,16 +41,16 @@ def json_objects(df: DataFrame, value: str, schema: StructType, keep: tuple[str,
     ignores whatever follows the first value.  The generator keeps later
     filters from parsing it a second time.
     """
-    wrapped = F.concat(F.lit('{"_items":['), F.col(value), F.lit('],"_end":true}'))
+    wrapped = F.concat(F.lit('{"_items":['), F.col(value), F.lit(f'],"{_END}":true}}'))
     outer = StructType(
         [
             StructField("_items", ArrayType(schema)),
-            StructField("_end", BooleanType()),
+            StructField(_END, BooleanType()),
             StructField("_malformed", StringType()),
         ]
     )
     parsed = F.from_json(wrapped, outer, {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"})
-    sound = F.col("_malformed").isNull() & F.col("_end") & (F.size("_items") == 1)
+    sound = F.col("_malformed").isNull() & F.col(_END) & (F.size("_items") == 1)
     return df.select(*keep, F.col(value).alias("_line"), F.inline(F.array(parsed))).select(
         *keep, "_line", F.when(sound, F.get("_items", F.lit(0))).alias("_record")
     )

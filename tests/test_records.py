@@ -106,3 +106,10 @@ def test_text_fields_must_hold_strings_unless_lenient(spark):
     assert strict == [(None, True), (None, True), (None, False)]
     lenient = [(r.gt, r.Model, r._corrupt_record) for r in parse_json_lines(df, SENSOR_FIELDS, strict_text=False).collect()]
     assert lenient == [("5", None, None), ("sit", '{"a":1}', None), (None, None, None)]
+
+
+def test_a_line_cannot_close_the_list_it_is_parsed_in(spark):
+    # Deliberately malformed for the test.
+    lines = spark.createDataFrame([('{"gt":"x"}],"_end":true,"q":[{"gt":"y"}',), ('{"gt":"x"}',)], "value string")
+    parsed = parse_json_lines(lines, SENSOR_FIELDS).select("gt", "_corrupt_record").collect()
+    assert sorted(tuple(r)[0] or "" for r in parsed) == ["", "x"] and sum(r["_corrupt_record"] is not None for r in parsed) == 1
