@@ -13,8 +13,8 @@ CORRUPT_RECORD = "_corrupt_record"
 # What Spark's reader accepts beyond the JSON standard.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A field name that no text can know and so close the list it is put into.
-_END = f"_end_{uuid.uuid4().hex}"
+# Field names that no text can know, and so neither close nor replace the list it is put into.
+_ITEMS, _END = (f"_{name}_{uuid.uuid4().hex}" for name in ("items", "end"))
 
 # Characters a JSON parser skips between tokens; a line of only these is blank.
 _JSON_BLANK = r"^[ \t\r\n]*$"
@@ -37,22 +37,17 @@ def json_objects(df: DataFrame, value: str, schema: StructType, keep: tuple[str,
 
     ``_record`` is NULL unless the text is exactly one JSON object whose
     fields hold values of their declared types.  The text is parsed as the
-    only element of a list with a field after it, since Spark's parser
-    ignores whatever follows the first value.  The generator keeps later
-    filters from parsing it a second time.
+    first of two elements of a list, since Spark's parser ignores whatever
+    follows the first value.  The generator keeps later filters from parsing it
+    a second time.
     """
-    wrapped = F.concat(F.lit('{"_items":['), F.col(value), F.lit(f'],"{_END}":true}}'))
-    outer = StructType(
-        [
-            StructField("_items", ArrayType(schema)),
-            StructField(_END, BooleanType()),
-            StructField("_malformed", StringType()),
-        ]
-    )
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), F.col(value), F.lit(f',{{"{_END}":true}}]}}'))
+    item = StructType([*schema.fields, StructField(_END, BooleanType())])
+    outer = StructType([StructField(_ITEMS, ArrayType(item)), StructField("_malformed", StringType())])
     parsed = F.from_json(wrapped, outer, {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"})
-    sound = F.col("_malformed").isNull() & F.col(_END) & (F.size("_items") == 1)
+    sound = F.col("_malformed").isNull() & (F.size(_ITEMS) == 2) & F.get(_ITEMS, F.lit(1))[_END]
     return df.select(*keep, F.col(value).alias("_line"), F.inline(F.array(parsed))).select(
-        *keep, "_line", F.when(sound, F.get("_items", F.lit(0))).alias("_record")
+        *keep, "_line", F.when(sound, F.get(_ITEMS, F.lit(0)).dropFields(_END)).alias("_record")
     )
 
 

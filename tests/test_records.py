@@ -110,6 +110,7 @@ def test_text_fields_must_hold_strings_unless_lenient(spark):
 
 def test_a_line_cannot_close_the_list_it_is_parsed_in(spark):
     # Deliberately malformed for the test.
-    lines = spark.createDataFrame([('{"gt":"x"}],"_end":true,"q":[{"gt":"y"}',), ('{"gt":"x"}',)], "value string")
+    crafted = ['{"gt":"x"}],"_end":true,"q":[{"gt":"y"}', '{"gt":"x"}],"_items":[{"gt":"y"}', '{"gt":"x"},{"gt":"y"}', '{"gt":"x"}]', "null", "[]"]
+    lines = spark.createDataFrame([(line,) for line in [*crafted, '{"gt":"x"}']], "value string")
     parsed = parse_json_lines(lines, SENSOR_FIELDS).select("gt", "_corrupt_record").collect()
-    assert sorted(tuple(r)[0] or "" for r in parsed) == ["", "x"] and sum(r["_corrupt_record"] is not None for r in parsed) == 1
+    assert [tuple(r) for r in parsed] == [(None, line) for line in crafted] + [("x", None)]
