@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
 _AT_ONCE = 1 << 20
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -46,7 +46,7 @@ def _kept(text: str | None, words_each: int, fraction: float) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def sketch(text: str | Column, shingle_words: int = 5, fraction: float = 0.5) -> Column:
+def sketch(text: str | Column, shingle_words: int = 5, fraction: float = 0.25) -> Column:
     """The fingerprint of a text column as a string, equal for equal texts.
 
     It is a digest of the whole text, a colon, and every hash of a shingle of
@@ -54,9 +54,9 @@ def sketch(text: str | Column, shingle_words: int = 5, fraction: float = 0.5) ->
     falls into the lowest ``fraction`` of all hashes, as 16 hexadecimal digits
     each.  As the threshold is the same for all texts, the hashes of a
     collection are the union of its members', and the part of a short text
-    inside a long one can be estimated from them.  Texts that share four or more
-    shingles have a hash in common in all but 1 of 16 cases at a ``fraction`` of
-    one half.  Null counts as empty.
+    inside a long one can be estimated from them.  Texts that share ten or more
+    shingles have a hash in common in all but 1 of 18 cases at a ``fraction`` of
+    one quarter.  Null counts as empty.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
