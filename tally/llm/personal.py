@@ -144,37 +144,38 @@ def _probability(model: GBTClassificationModel, features: Column) -> Column:
 def _choice(examples: DataFrame, precision: float) -> tuple[GBTClassificationModel, float] | None:
     """Trees fitted to two thirds of the examples, and the least probability at which they are right on the others.
 
-    ``precision`` is the part of the chosen spans that must be.  None if the
-    examples are all alike or no probability reaches it.
+    ``examples`` has ``n`` equal ones a row, and whether they are ``held_out``.
+    ``precision`` is the part of the chosen spans that must be right.  None if
+    the examples are all alike or no probability reaches it.
     """
-    examples = examples.withColumn("held_out", F.pmod(F.xxhash64("id", "place"), F.lit(3)) == 0)
     learned = examples.filter("NOT held_out")
     if learned.select("label").distinct().count() < 2:
         return None
     size = learned.first()["features"]
     columns = [F.col("features")[i].alias(f"f{i}") for i in range(len(size))]
     vectors = VectorAssembler(inputCols=[f"f{i}" for i in range(len(size))], outputCol="vector")
-    rows = vectors.transform(learned.select("label", *columns))
-    model = GBTClassifier(featuresCol="vector", maxDepth=3, maxIter=12, seed=1).fit(rows)
+    rows = vectors.transform(learned.select("label", "n", *columns))
+    model = GBTClassifier(featuresCol="vector", weightCol="n", maxDepth=3, maxIter=12, seed=1).fit(rows)
     steps = [i / 20 for i in range(10, 20)]
-    judged = examples.filter("held_out").select("label", _probability(model, F.col("features")).alias("p"))
-    chosen = judged.agg(
-        *(F.avg(F.when(F.col("p") >= t, F.col("label"))).alias(f"p{i}") for i, t in enumerate(steps))
-    ).first()
+    judged = examples.filter("held_out").select("label", "n", _probability(model, F.col("features")).alias("p"))
+
+    def chosen_from(least: float, value: Column) -> Column:
+        return F.sum(F.when(F.col("p") >= least, value))
+
+    right = F.col("n") * F.col("label")
+    chosen = judged.agg(*((chosen_from(t, right) / chosen_from(t, F.col("n"))).alias(f"p{i}") for i, t in enumerate(steps))).first()
     good = [t for t, p in zip(steps, chosen) if p is not None and p >= precision]
     return (model, good[0]) if good else None
 
 
-def find_personal_data(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", precision: float = 0.95, most_examples: int = 50_000
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", precision: float = 0.95) -> DataFrame:
     """(``id``, spans) for every row of ``docs``: where its text holds personal data.
 
     Spans are (kind, start, end) in characters with the end exclusive, by kind
     and then by start.  ``email``, ``ip``, ``card`` and ``phone`` spans follow
     ``PATTERNS``.  Further ones are proposed by ``GENERATORS`` and chosen by
-    boosted trees, which learn from about ``most_examples`` proposals how
-    those that a pattern confirms are written and what surrounds them.  The
+    boosted trees, which learn from the proposals in all texts how those that
+    a pattern confirms are written and what surrounds them.  The
     least probability is set such that ``precision`` of the chosen ones are
     confirmed where nothing was learned.  They are ``likely`` spans, overlap no
     others with a pattern, but perhaps one another.
@@ -196,11 +197,11 @@ def find_personal_data(
     def is_confirmed(p: Column) -> Column:
         return F.exists("fixed", lambda s: _overlaps(s, p))
 
-    total = found.agg(F.sum(F.size("proposed"))).first()[0] or 0
-    share = min(1.0, most_examples / max(total, 1))
-    sample = found.filter(F.size("proposed") > 0).filter(F.pmod(F.xxhash64("id", "fixed"), F.lit(1 << 30)) < share * (1 << 30))
     labelled = F.transform("proposed", lambda p: F.struct(is_confirmed(p).cast("double").alias("label"), p["features"].alias("features"), p["start"].alias("place")))
-    choice = _choice(settled(sample.select("id", F.inline(labelled)), "examples"), precision)
+    held_out = F.pmod(F.xxhash64("id", "place"), F.lit(3)) == 0
+    # Many proposals are written alike, so all of them fit into few weighted rows.
+    examples = found.select("id", F.inline(labelled)).groupBy("label", "features", held_out.alias("held_out")).agg(F.count("*").alias("n"))
+    choice = _choice(settled(examples, "examples"), precision)
     spans = F.array_sort("fixed")
     if choice:
         model, least = choice

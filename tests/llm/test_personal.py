@@ -61,6 +61,17 @@ def test_numbers_written_otherwise_are_likely(spark):
     assert all(rows[i][1][s["start"] : s["end"]].startswith("1 (") for i, spans in found.items() for s in spans)
 
 
+def test_trees_learn_from_every_proposal(spark, monkeypatch):
+    from tally.llm import personal
+
+    # Made-up phone numbers, more than 50,000 of them.
+    text = F.concat_ws(" or ", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("call +1 555-"), 1000 + i)))
+    seen = []
+    monkeypatch.setattr(personal, "_choice", lambda examples, precision: seen.append(examples.agg(F.sum("n"), F.count("*")).first()))
+    personal.find_personal_data(spark.range(1000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert seen[0][0] == 60_000 and seen[0][1] < 10
+
+
 def test_the_search_runs_without_python_workers(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     plan = find_personal_data(docs.withColumn("text", F.col("text")))._jdf.queryExecution().toString()
