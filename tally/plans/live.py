@@ -264,10 +264,12 @@ def hourly_activity(
 ) -> DataFrame:
     """Readings per activity label and hour of creation, however late they arrive unless ``lateness`` is given.
 
-    Readings without a creation time have no hour and are left out.
+    Readings without a creation time have no hour and are left out.  Many
+    small files share a trigger, except with ``lateness``, which is judged
+    from file to file.
     """
     checkpoint, own = _folders(spark, checkpoint, name)
-    stream = jobs.sensor_stream(spark, folder)
+    stream = jobs.sensor_stream(spark, folder, bytes_per_trigger=None if lateness else jobs.LINE_BYTES_PER_TRIGGER)
     table = jobs.windowed_label_counts_live(stream, checkpoint, path or own, name, lateness=lateness).drain(TIMEOUT)
     return jobs.latest_window_counts(table.snapshots(spark))
 

@@ -39,10 +39,16 @@ def file_stream(
     schema: StructType | str,
     fmt: str = "parquet",
     files_per_trigger: int | None = 1,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Unbounded stream of records from files of format ``fmt`` under a declared schema."""
+    """Unbounded stream of records from files of format ``fmt`` under a declared schema.
+
+    ``bytes_per_trigger``, if given, bounds each micro-batch instead of ``files_per_trigger``.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", _ANY_AGE)
-    if files_per_trigger:
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(bytes_per_trigger))
+    elif files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.format(fmt).load(path)
 

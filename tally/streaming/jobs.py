@@ -39,9 +39,11 @@ FEED_FIELDS = "msg_id BIGINT, received_at TIMESTAMP, payload STRING"
 LINE_BYTES_PER_TRIGGER = 128 * 1024 * 1024
 
 
-def sensor_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Sensor readings from JSON Lines files arriving in ``folder``, one file per trigger."""
-    return file_stream(spark, folder, SENSOR_FIELDS, fmt="json", files_per_trigger=files_per_trigger)
+def sensor_stream(
+    spark: SparkSession, folder: str, files_per_trigger: int = 1, bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Sensor readings from JSON Lines files arriving in ``folder``, one file or up to ``bytes_per_trigger`` per trigger."""
+    return file_stream(spark, folder, SENSOR_FIELDS, "json", files_per_trigger, bytes_per_trigger)
 
 
 def label_counts_live(

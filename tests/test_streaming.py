@@ -305,3 +305,13 @@ def test_feed_stream_filters_before_its_state(spark, workdir):
     aggregate = plan.index("Aggregate")
     assert plan.index("exists(", aggregate) > aggregate
     assert plan.index("NOT lower(word", aggregate) > aggregate
+
+
+def test_hourly_windows_read_many_small_files_in_one_trigger(spark, workdir):
+    data, out = os.path.join(workdir, "in"), os.path.join(workdir, "o")
+    os.makedirs(data)
+    for k in range(4):
+        write_json_file(data, f"f{k}.json", [{"Creation_Time": k * 10**9, "gt": "sit"}], time.time() - 1000 + k)
+    got = live.hourly_activity(spark, data, os.path.join(workdir, "c"), out, "t_small_files")
+    assert [r.n for r in got.collect()] == [4]
+    assert [f for f in os.listdir(out) if f.startswith("batch=")] == ["batch=0"]
