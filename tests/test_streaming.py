@@ -307,6 +307,39 @@ def test_feed_stream_filters_before_its_state(spark, workdir):
     assert plan.index("NOT lower(word", aggregate) > aggregate
 
 
+def test_draining_takes_any_time_while_triggers_go_on():
+    import pytest
+
+    from tally.streaming.live import drain
+
+    class Query:
+        """Stands for a stream that finishes ``triggers``, each within the time waited, and then stops or hangs."""
+
+        name, stopped = "t_slow", False
+
+        def __init__(self, triggers, hangs):
+            self.left, self.hangs, self.lastProgress = triggers, hangs, None
+
+        def awaitTermination(self, timeout):
+            if self.left:
+                self.left -= 1
+                self.lastProgress = {"batchId": -self.left}
+                return False
+            return not self.hangs
+
+        def exception(self):
+            return None
+
+        def stop(self):
+            self.stopped = True
+
+    assert drain(Query(5, hangs=False), 1).left == 0
+    hanging = Query(3, hangs=True)
+    with pytest.raises(TimeoutError):
+        drain(hanging, 1)
+    assert hanging.stopped and hanging.left == 0
+
+
 def test_hourly_windows_read_many_small_files_in_one_trigger(spark, workdir):
     data, out = os.path.join(workdir, "in"), os.path.join(workdir, "o")
     os.makedirs(data)
