@@ -77,3 +77,15 @@ def test_phrases_survive_a_restart(spark, workdir):
     _feed(spark, data, "b", [(4, at, "a", "the red sky")])
     found = {tuple(r) for r in live.feed_phrases(spark, data, ckpt).collect()}
     assert found == {("red sky", 3, 3), ("sky red", 1, 1), ("the red", 1, 1)}
+
+
+def test_a_trigger_stores_only_the_sessions_of_its_own_readings(spark, workdir):
+    # Made-up readings: a new device in each file, and one that all files share.
+    data, ckpt = os.path.join(workdir, "in"), os.path.join(workdir, "ckpt")
+    for i in range(4):
+        write(data, f"{i}.json", _readings([(f"d{i}", 9), ("all", i * HOUR - 1), ("all", i * HOUR)]), age=9 - i)
+    found = {tuple(r) for r in live.device_sessions(spark, data, ckpt).collect()}
+    assert found == {("all", -1, 3 * HOUR, 8), *((f"d{i}", 9, 9, 1) for i in range(4))}
+    assert found == {tuple(r) for r in spark.sql("SELECT * FROM device_sessions").collect()}
+    stored = spark.read.parquet(f"{ckpt}-tables/device_sessions").groupBy("batch").count().collect()
+    assert sorted(map(tuple, stored)) == [(i, 3) for i in range(4)]
