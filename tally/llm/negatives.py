@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tally.llm.common import settled
 
-_NONE = np.iinfo(np.int64).min
 _CELLS_AT_ONCE = 1 << 20
 _FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
 _EMPTY = pa.schema([(n, pa.int64()) for n in ("anchor_id", "positive_id", "positive_score", "vec_id", "score")])
@@ -52,29 +51,31 @@ class Bucket:
         focused = np.argsort(-np.abs(anchor))[:focus]
         angles = np.arccos(np.clip(anchor[focused] / length, -1, 1))
         low, high = np.cos(np.minimum(angles + reach, np.pi)) - 1e-9, np.cos(np.maximum(angles - reach, 0)) + 1e-9
+        direction = anchor[focused] / length
+        rest = max(0, 1 - direction @ direction)
+
+        def near(inside: np.ndarray) -> np.ndarray:
+            others = np.sqrt(rest * np.maximum(0, 1 - (inside**2).sum(axis=1)))
+            return (inside >= low).all(axis=1) & (inside <= high).all(axis=1) & (inside @ direction + others >= cosine - 1e-9)
+
+        # Looking at most vectors this way takes longer than scoring them all, so some tell whether it is worth it.
+        if near(self.directions[::16, focused]).mean() > 0.5:
+            return None
         ranges = [(np.searchsorted(self.sorted[:, f], a), np.searchsorted(self.sorted[:, f], b, "right")) for f, a, b in zip(focused, low, high)]
         smallest = min(range(len(ranges)), key=lambda i: ranges[i][1] - ranges[i][0])
         rows = np.sort(self.order[slice(*ranges[smallest]), focused[smallest]])
-        inside = self.directions[rows][:, focused]
-        direction = anchor[focused] / length
-        others = np.sqrt(np.maximum(0, 1 - direction @ direction) * np.maximum(0, 1 - (inside**2).sum(axis=1)))
-        near = (inside >= low).all(axis=1) & (inside <= high).all(axis=1) & (inside @ direction + others >= cosine - 1e-9)
-        return None if 2 * near.sum() > len(self.directions) else rows[near]
+        rows = rows[near(self.directions[rows[:, None], focused])]
+        return None if 2 * len(rows) > len(self.directions) else rows
 
 
-def _top(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's ``k`` largest ``allowed`` scores, of equal ones the first."""
-    width = scores.shape[1]
-    keys = np.where(allowed, scores * width + np.arange(width)[::-1], _NONE)
-    columns = np.argpartition(keys, -k, axis=1)[:, -k:] if k < width else np.tile(np.arange(width), (len(scores), 1))
-    rows = np.repeat(np.arange(len(scores)), columns.shape[1])
-    columns = columns.ravel()
-    kept = keys[rows, columns] != _NONE
-    return rows[kept], columns[kept]
+def _best_first(scores: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """The places of the ``allowed`` scores from the largest down, of equal ones the first."""
+    places = np.flatnonzero(allowed)
+    return places[np.argsort(-scores[places], kind="stable")]
 
 
 def _search(
-    vectors: pa.Table, anchors: pa.Table, choose: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Table], list]
+    vectors: pa.Table, anchors: pa.Table, choose: Callable[[np.ndarray, np.ndarray, np.ndarray, dict], tuple]
 ) -> pa.Table:
     """What ``choose`` takes of one bucket for each anchor, all scores being exact."""
     if not len(vectors) or not len(anchors):
@@ -84,45 +85,42 @@ def _search(
     points, asked = _matrix(vectors.column("vector")), _matrix(anchors.column("vector"))
     bucket = Bucket(points)
     few = [bucket.candidates(a, least) for a, least in zip(asked, anchors.column("least").to_numpy())]
-    found = []
+    found, wanted = [], anchors.drop(["vector"]).to_pylist()
     some = np.array([i for i, c in enumerate(few) if c is None], np.int64)
     step = max(1, _CELLS_AT_ONCE // len(ids))
     for i in range(0, len(some), step):
         rows = some[i : i + step]
-        found += choose((asked[rows] @ points.T).astype(np.int64), ids, labels, rows, anchors)
+        for row, scores in zip(rows, (asked[rows] @ points.T).astype(np.int64)):
+            found.append(choose(scores, ids, labels, wanted[row]))
     for i, columns in enumerate(few):
         if columns is not None and len(columns):
-            found += choose((asked[[i]] @ points[columns].T).astype(np.int64), ids[columns], labels[columns], np.array([i]), anchors)
+            found.append(choose((points[columns] @ asked[i]).astype(np.int64), ids[columns], labels[columns], wanted[i]))
     if not found:
         return _EMPTY.empty_table()
     return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=_EMPTY)
 
 
-def _positives(k: int, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, anchors: pa.Table) -> list:
-    """The ``k`` best vectors of each anchor's own label."""
-    anchor, label = (anchors.column(c).to_numpy()[rows] for c in ("anchor_id", "label"))
-    allowed = (labels == label[:, None]) & (ids != anchor[:, None])
-    r, c = _top(scores, allowed, k)
-    return [(anchor[r], ids[c], scores[r, c], ids[c], scores[r, c])] if len(r) else []
-
-
-def _negatives(
-    k: int, low: int, high: int, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray, anchors: pa.Table
-) -> list:
-    """For each anchor and positive the ``k`` best vectors of other labels with ``low`` to ``high`` percent of its score."""
-    anchor, label = (anchors.column(c).to_numpy()[rows] for c in ("anchor_id", "label"))
-    positives = [anchors.column("positives")[int(i)].as_py() for i in rows]
-    other = labels != label[:, None]
-    found = []
-    for j in range(max(map(len, positives))):
-        these = np.array([i for i, p in enumerate(positives) if len(p) > j])
-        positive, score = (np.array([positives[i][j][f] for i in these], np.int64) for f in ("vec_id", "score"))
-        s = scores[these]
-        allowed = other[these] & (low * score[:, None] <= 100 * s) & (100 * s <= high * score[:, None])
-        r, c = _top(s, allowed, k)
-        if len(r):
-            found.append((anchor[these][r], positive[r], score[r], ids[c], s[r, c]))
-    return found
+def _positives(k: int, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray, anchor: dict) -> tuple:
+    """The ``k`` best vectors of the anchor's own label."""
+    allowed = (labels == anchor["label"]) & (ids != anchor["anchor_id"]) & (scores >= anchor["least"])
+    best = _best_first(scores, allowed)[:k]
+    return np.full(len(best), anchor["anchor_id"]), ids[best], scores[best], ids[best], scores[best]
+
+
+def _negatives(k: int, low: int, high: int, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray, anchor: dict) -> tuple:
+    """For each positive of the anchor the ``k`` best vectors of other labels with ``low`` to ``high`` percent of its score."""
+    positive, score = (np.array([p[f] for p in anchor["positives"]], np.int64) for f in ("vec_id", "score"))
+    percent = 100 * scores
+    allowed = (labels != anchor["label"]) & (percent >= low * score.min()) & (percent <= high * score.max())
+    best = _best_first(scores, allowed)
+    falling = percent[best]
+    # For each positive, the first that is not too good and those that follow it.
+    places = np.searchsorted(-falling, -high * score)[:, None] + np.arange(k)
+    which, place = np.nonzero(places < len(best))
+    taken = places[which, place]
+    good = falling[taken] >= low * score[which]
+    which, taken = which[good], best[taken[good]]
+    return np.full(len(which), anchor["anchor_id"]), positive[which], score[which], ids[taken], scores[taken]
 
 
 def hard_negatives(

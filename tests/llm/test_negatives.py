@@ -43,3 +43,10 @@ def test_coordinate_ranges_keep_all_that_count_and_leave_out_most_of_clustered_v
         assert set(np.flatnonzero(vectors @ anchor >= least)) <= set(rows)
         verified += len(rows)
     assert verified < 0.2 * 40 * 2000
+
+
+def test_unclustered_vectors_are_scored_without_looking_each_up():
+    vectors = np.random.default_rng(3).standard_normal((2000, 32))
+    bucket = Bucket(vectors)
+    bucket.order = None
+    assert all(bucket.candidates(anchor, 0.1 * anchor @ anchor) is None for anchor in vectors[:50])
