@@ -348,3 +348,27 @@ def test_hourly_windows_read_many_small_files_in_one_trigger(spark, workdir):
     got = live.hourly_activity(spark, data, os.path.join(workdir, "c"), out, "t_small_files")
     assert [r.n for r in got.collect()] == [4]
     assert [f for f in os.listdir(out) if f.startswith("batch=")] == ["batch=0"]
+
+
+def test_checkpoints_on_mounted_disks_are_renamed_plainly(spark, workdir):
+    from tally.streaming import live as tables
+
+    seen = []
+
+    class Writer:
+        """Notes the session's setting at the start of a stream."""
+
+        def option(self, *_):
+            return self
+
+        def trigger(self, **_):
+            return self
+
+        def start(self):
+            seen.append(spark.conf.get(tables.FILE_MANAGER, None))
+
+    tables._start(spark, Writer(), workdir, None)
+    assert spark.conf.get(tables.FILE_MANAGER, None) is None
+    with tables.stream_settings(spark, more={tables.FILE_MANAGER: "chosen"}):
+        tables._start(spark, Writer(), workdir, None)
+    assert seen == [tables.PLAIN_FILE_MANAGER, "chosen"]
