@@ -290,6 +290,11 @@ def test_activity_snapshots_follow_every_trigger(spark, workdir):
         assert got == want
     cube = snaps.where("live_table = 'device_counts' AND gid = 3")
     assert sorted(r.snapshot for r in cube.collect()) == [0, 1, 2]
+    # Both live tables come from one stream and show its last result.
+    assert len([name for name in os.listdir(os.path.join(workdir, "c")) if name.endswith("checkpoint")]) == 1
+    assert {r.gt: r.n for r in spark.table("activity_counts").collect()} == want
+    last = snaps.where("live_table = 'device_counts' AND snapshot = 2").drop("live_table", "snapshot", "n")
+    assert sorted(map(repr, spark.table("device_counts").collect())) == sorted(map(repr, last.collect()))
 
 
 def test_feed_stream_filters_before_its_state(spark, workdir):
