@@ -377,3 +377,33 @@ def test_checkpoints_on_mounted_disks_are_renamed_plainly(spark, workdir):
     with tables.stream_settings(spark, more={tables.FILE_MANAGER: "chosen"}):
         tables._start(spark, Writer(), workdir, None)
     assert seen == [tables.PLAIN_FILE_MANAGER, "chosen"]
+
+
+def test_sources_opened_after_the_start_rename_plainly_too(spark, workdir):
+    from tally.streaming import live as tables
+
+    seen = []
+
+    class Query:
+        """Opens its sources a while after its start, under the session's setting."""
+
+        isActive = True
+
+        @property
+        def status(self):
+            seen.append(spark.conf.get(tables.FILE_MANAGER, None))
+            return {"message": "Initializing sources" if len(seen) < 3 else "Getting offsets"}
+
+    class Writer:
+        def option(self, *_):
+            return self
+
+        def trigger(self, **_):
+            return self
+
+        def start(self):
+            return Query()
+
+    tables._start(spark, Writer(), workdir, None)
+    assert seen == [tables.PLAIN_FILE_MANAGER] * 3
+    assert spark.conf.get(tables.FILE_MANAGER, None) is None
